@@ -31,7 +31,7 @@ def trim_blanks(col: Column | str) -> Column:
 def strip_trailing(col: Column | str, delimiter: str) -> Column:
     """Remove every trailing copy of a one-character delimiter."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "[" + _regex_escape(delimiter) + r"]+\z", "")
+    return F.rtrim(c, F.lit(delimiter))
 
 
 def split_fields(col: Column | str, delimiter: str) -> Column:

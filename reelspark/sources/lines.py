@@ -63,6 +63,17 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
+def _materialize(df: DataFrame, *columns: Column) -> DataFrame:
+    """Evaluate the parsed columns once per line, next to ``line_id`` and ``line``.
+
+    The columns pass through a one-element ``inline``, which the optimizer
+    does not push filters through: the accept/reject filters then test the
+    computed values instead of re-splitting and re-parsing the line for
+    every reference.
+    """
+    return df.select("line_id", "line", F.inline(F.array(F.struct(*columns))))
+
+
 def _finish(parsed: DataFrame, columns: list[str]) -> Loaded:
     rows = parsed.where(F.col("reason").isNull()).select(*columns)
     rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
@@ -83,8 +94,8 @@ def load_movies(lines: DataFrame) -> Loaded:
         (F.size("_f") < 10, "too few fields"),
         (mid.isNull(), "bad mid"),
     ])
-    parsed = df.select(
-        "line_id", "line", reason.alias("reason"), mid.alias("mid"),
+    parsed = _materialize(
+        df, reason.alias("reason"), mid.alias("mid"),
         *[trim_blanks(_field(i + 1)).alias(name) for i, name in enumerate(MOVIE_TEXT_COLUMNS)],
     )
     return _finish(parsed, MOVIE_COLUMNS)
@@ -107,8 +118,8 @@ def load_ratings(lines: DataFrame) -> Loaded:
         (score.isNull(), "bad score"),
         (ts.isNull(), "bad timestamp"),
     ])
-    parsed = df.select(
-        "line_id", "line", reason.alias("reason"),
+    parsed = _materialize(
+        df, reason.alias("reason"),
         uid.alias("uid"), mid.alias("mid"), score.alias("score"), ts.alias("timestamp"),
     )
     return _finish(parsed, RATING_COLUMNS)
@@ -129,8 +140,8 @@ def load_tags(lines: DataFrame) -> Loaded:
         (mid.isNull(), "bad mid"),
         (ts.isNull(), "bad timestamp"),
     ])
-    parsed = df.select(
-        "line_id", "line", reason.alias("reason"),
+    parsed = _materialize(
+        df, reason.alias("reason"),
         uid.alias("uid"), mid.alias("mid"), trim_blanks(_field(2)).alias("tag"),
         ts.alias("timestamp"),
     )

@@ -115,9 +115,23 @@ class TableStore:
         self._commit(table, version, path, rows, batch_id)
         return rows
 
+    def write_many(self, tables: dict[str, DataFrame], batch_id: int | None = None) -> dict[str, int]:
+        """Write several tables and commit them as one version: all or none become visible."""
+        staged = []
+        for table, df in tables.items():
+            version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+            path = f"{self.root}/{table}/v={version}"
+            df.write.mode("errorifexists").parquet(path)
+            staged.append((table, version, path, self.spark.read.parquet(path).count(), batch_id))
+        self._commit_all(staged)
+        return {entry[0]: entry[3] for entry in staged}
+
     def _commit(self, table: str, version: str, path: str, rows: int, batch_id: int | None) -> None:
+        self._commit_all([(table, version, path, rows, batch_id)])
+
+    def _commit_all(self, entries: list[tuple]) -> None:
         entry = self.spark.createDataFrame(
-            [(table, version, path, rows, batch_id)],
+            entries,
             "table STRING, version STRING, path STRING, rows BIGINT, batch_id BIGINT",
         ).select(
             "table", "version", "path", "rows",
