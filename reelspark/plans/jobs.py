@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import catalog, stats
+from reelspark.operators import catalog, model, stats
 from reelspark.plans import batch
 from reelspark.sources import lines
 from reelspark.sources.store import TableStore, shared_folder
@@ -190,3 +190,26 @@ def batch_statistics(spark: SparkSession, folder: str, store: TableStore) -> Dat
 
 def batch_statistics_query(spark: SparkSession, folder: str) -> DataFrame:
     return batch_statistics(spark, folder, new_store(spark))
+
+
+def als_train_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor model (rank 50, 5 iterations, regularization 0.01, seed 42) on all ratings."""
+    triples = catalog.rating_triples(batch.ratings(spark, folder).rows)
+    return model.factor_table(model.als_fit(triples))
+
+
+def als_holdout_rmse_query(spark: SparkSession, folder: str) -> DataFrame:
+    return model.holdout_rmse(catalog.rating_triples(batch.ratings(spark, folder).rows))
+
+
+def recommend_users(spark: SparkSession, folder: str, store: TableStore, k: int = 10) -> DataFrame:
+    """The offline recommender: store ratings and movies, train on the stored ratings,
+    score every trained user against the catalog and replace the stored lists."""
+    store_tables(spark, folder, store)
+    ratings, movies = scan_ratings(store), scan_movies(store)
+    fitted = model.als_fit(catalog.rating_triples(ratings))
+    return store_user_recs(store, model.model_recs(fitted, catalog.catalog_ids(movies), k))
+
+
+def recommend_users_query(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend_users(spark, folder, new_store(spark))
