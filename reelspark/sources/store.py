@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 MANIFEST_SCHEMA = (
     "table STRING, version STRING, path STRING, rows BIGINT, "
-    "committed_at TIMESTAMP, batch_id BIGINT"
+    "committed_at TIMESTAMP, batch_id BIGINT, op STRING"
 )
 
 
@@ -60,16 +60,24 @@ class TableStore:
             return None
 
     def _latest(self, table: str) -> dict | None:
+        parts = self._parts(table)
+        return parts[0] if parts else None
+
+    def _parts(self, table: str) -> list[dict]:
+        """The last full version of ``table`` followed by the appends committed after it."""
         manifest = self._manifest()
         if manifest is None:
-            return None
-        rows = (
-            manifest.where(F.col("table") == table)
+            return []
+        rows = [
+            r.asDict()
+            for r in manifest.where(F.col("table") == table)
             .orderBy(F.desc("committed_at"), F.desc("version"))
-            .limit(1)
             .collect()
-        )
-        return rows[0].asDict() if rows else None
+        ]
+        for i, row in enumerate(rows):
+            if row["op"] == "replace":
+                return [row, *reversed(rows[:i])]
+        return []
 
     def last_batch(self, table: str) -> int | None:
         """Largest stream batch id committed for ``table``, or None."""
@@ -82,15 +90,15 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._latest(table) is not None
 
-    def path(self, table: str) -> str:
-        latest = self._latest(table)
-        if latest is None:
+    def paths(self, table: str) -> list[str]:
+        parts = self._parts(table)
+        if not parts:
             raise KeyError(f"table {table!r} has no committed version in {self.root}")
-        return latest["path"]
+        return [p["path"] for p in parts]
 
     def read(self, table: str) -> DataFrame:
-        """The last committed version of ``table``."""
-        return self.spark.read.parquet(self.path(table))
+        """The last committed version of ``table``, with the appends made since."""
+        return self.spark.read.parquet(*self.paths(table))
 
     def write(
         self,
@@ -112,29 +120,54 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._commit(table, version, path, rows, batch_id)
+        self._commit_all([(table, version, path, rows, batch_id, "replace")])
         return rows
 
-    def write_many(self, tables: dict[str, DataFrame], batch_id: int | None = None) -> dict[str, int]:
-        """Write several tables and commit them as one version: all or none become visible."""
+    def write_many(
+        self,
+        tables: dict[str, DataFrame],
+        batch_id: int | None = None,
+        appends: dict[str, DataFrame] | None = None,
+    ) -> dict[str, int]:
+        """Write several tables (and appends to others) and commit them as one version.
+
+        Either every table of the call becomes visible or none does: the one
+        manifest file that references them is written last.
+        """
         staged = []
-        for table, df in tables.items():
-            version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            path = f"{self.root}/{table}/v={version}"
-            df.write.mode("errorifexists").parquet(path)
-            staged.append((table, version, path, self.spark.read.parquet(path).count(), batch_id))
+        for op, frames in (("replace", tables), ("append", appends or {})):
+            for table, df in frames.items():
+                version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+                path = f"{self.root}/{table}/v={version}"
+                df.write.mode("errorifexists").parquet(path)
+                rows = self.spark.read.parquet(path).count()
+                staged.append((table, version, path, rows, batch_id, op))
         self._commit_all(staged)
         return {entry[0]: entry[3] for entry in staged}
 
-    def _commit(self, table: str, version: str, path: str, rows: int, batch_id: int | None) -> None:
-        self._commit_all([(table, version, path, rows, batch_id)])
+    def stage(self, table: str, df: DataFrame, op: str = "replace") -> tuple[DataFrame, tuple]:
+        """Write ``df`` as an uncommitted version; return it read back and its manifest entry.
+
+        Staged data is invisible to readers of ``table`` until :meth:`commit`.
+        Reading the staged copy lets later steps of the same job reuse it
+        without recomputing its lineage.
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table}/v={version}"
+        df.write.mode("errorifexists").parquet(path)
+        staged = self.spark.read.parquet(path)
+        return staged, (table, version, path, staged.count(), None, op)
+
+    def commit(self, entries: list[tuple], batch_id: int | None = None) -> None:
+        """Make staged versions visible together, tagged with ``batch_id``."""
+        self._commit_all([(t, v, p, n, batch_id, op) for t, v, p, n, _, op in entries])
 
     def _commit_all(self, entries: list[tuple]) -> None:
         entry = self.spark.createDataFrame(
             entries,
-            "table STRING, version STRING, path STRING, rows BIGINT, batch_id BIGINT",
+            "table STRING, version STRING, path STRING, rows BIGINT, batch_id BIGINT, op STRING",
         ).select(
             "table", "version", "path", "rows",
-            F.current_timestamp().alias("committed_at"), "batch_id",
+            F.current_timestamp().alias("committed_at"), "batch_id", "op",
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
