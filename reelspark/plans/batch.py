@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import catalog, recommend, stats
+from reelspark.operators import catalog, recommend, search, stats
 from reelspark.operators.ranking import flatten_lists
 from reelspark.sources import lines
 from reelspark.sources.tables import read_table
@@ -216,3 +216,14 @@ def recs_refresh_diff_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["flatten_lists"]
+
+
+# Search
+
+def search_postings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_postings(movie_records(spark, folder))
+
+
+def fuzzy_search_query(spark: SparkSession, folder: str) -> DataFrame:
+    postings = search.search_postings(movie_records(spark, folder))
+    return search.fuzzy_search(read_table(spark, folder, "search_queries"), postings)

@@ -232,3 +232,31 @@ REC_EXPOSURE_SQL = f"""WITH flat AS ({EXPLODE_STORED_RECS_SQL})
 SELECT mid, count(DISTINCT uid) AS n_users, count(*) AS n_slots,
        CAST(min(rank) AS INTEGER) AS best_rank, avg(rank) AS avg_rank
 FROM flat WHERE mid IS NOT NULL GROUP BY mid"""
+
+# Word index: lower-cased runs of letters or digits of name, synopsis, genres and tags.
+_WORDS = r"""words AS (
+  SELECT mid, unnest(regexp_extract_all(lower(coalesce(name, '') || ' ' || coalesce(descri, '') || ' '
+         || coalesce(genres, '') || ' ' || coalesce(tags, '')), '[\pL\pN]+')) AS word
+  FROM records
+)"""
+
+SEARCH_POSTINGS_SQL = f"""WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_WORDS}
+SELECT word, mid, count(*) AS n FROM words GROUP BY word, mid"""
+
+# Fuzzy search by brute force: every distinct term against every word of every movie.
+FUZZY_SEARCH_SQL = rf"""WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_WORDS},
+terms AS (
+  SELECT DISTINCT query_id, unnest(regexp_extract_all(lower(query), '[\pL\pN]+')) AS term
+  FROM search_queries WHERE query IS NOT NULL
+),
+vocab AS (SELECT DISTINCT word, mid FROM words),
+best AS (
+  SELECT t.query_id, t.term, v.mid, min(levenshtein(t.term, v.word)) AS d
+  FROM terms t JOIN vocab v ON abs(length(t.term) - length(v.word)) <= 1
+  GROUP BY ALL HAVING min(levenshtein(t.term, v.word)) <= 1
+),
+scored AS (SELECT query_id, mid, sum(1.0 / (1 + d)) AS score FROM best GROUP BY query_id, mid)
+SELECT * FROM (
+  SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, mid) AS INTEGER)
+         AS rank, mid, CAST(score AS DOUBLE) AS score
+  FROM scored WHERE score > 0) WHERE rank <= 10"""
