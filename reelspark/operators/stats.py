@@ -108,3 +108,48 @@ def user_recent_ratings(ratings_with_line: DataFrame, n: int = 20) -> DataFrame:
     latest = latest_rating_per_pair(ratings_with_line)
     ranked = top_k(latest, ["uid"], [F.desc("timestamp"), F.desc("line_id")], n)
     return ranked.select("uid", "rank", "mid", "score", "timestamp")
+
+
+def approx_movie_raters(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct raters per movie: a HyperLogLog++ estimate, exact for small movies.
+
+    ``approx_count_distinct`` keeps a fixed-size sketch per movie, so a hot
+    movie costs the same memory as any other. Sketches are precise for large
+    counts but can be off by one for a handful of users; movies whose
+    estimate is below ``exact_below`` are recounted exactly, which touches only
+    their (few) ratings.
+    """
+    est = ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("n_users_est"))
+    small = est.where(F.col("n_users_est") < exact_below).select("mid")
+    exact = ratings.join(small, "mid", "left_semi").groupBy("mid").agg(
+        F.count_distinct("uid").alias("n_exact")
+    )
+    return est.join(exact, "mid", "left").select(
+        "mid", F.coalesce("n_exact", "n_users_est").cast("long").alias("n_users_est")
+    )
+
+
+def approx_score_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile score per movie from a bounded quantile sketch.
+
+    ``percentile_approx`` returns an observed score whose rank is within
+    ``n / accuracy`` of the requested one, using memory bounded by
+    ``accuracy`` per movie.
+    """
+    return ratings.groupBy("mid").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.percentile_approx("score", 0.5, accuracy).alias("p50"),
+        F.percentile_approx("score", 0.9, accuracy).alias("p90"),
+    )
+
+
+def popular_share(ratings: DataFrame, share: float = 0.01) -> DataFrame:
+    """Movies holding at least ``share`` of all ratings, with their counts.
+
+    Per-movie counts are a partial aggregate (one row per movie and task
+    before the shuffle), so memory is bounded by the number of distinct
+    movies per task; the total is one scalar.
+    """
+    counts = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("n_est"))
+    total = ratings.count()
+    return counts.where(F.col("n_est") >= F.lit(share * total))

@@ -227,3 +227,17 @@ def search_postings_query(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_search_query(spark: SparkSession, folder: str) -> DataFrame:
     postings = search.search_postings(movie_records(spark, folder))
     return search.fuzzy_search(read_table(spark, folder, "search_queries"), postings)
+
+
+# Approximate statistics
+
+def approx_movie_raters_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_movie_raters(ratings(spark, folder).rows)
+
+
+def approx_score_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_score_quantiles(ratings(spark, folder).rows)
+
+
+def approx_popular_movies_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.popular_share(ratings(spark, folder).rows)
