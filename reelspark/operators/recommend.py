@@ -58,6 +58,17 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ids[pos] == wanted, pos, -1)
 
 
+def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) indices of each row's ``k`` best valid scores, plus exact ties at the cut."""
+    masked = np.where(valid, scores, -np.inf)
+    if masked.shape[1] > k:
+        cut = np.partition(masked, masked.shape[1] - k, axis=1)[:, masked.shape[1] - k]
+        keep = valid & (masked >= cut[:, None])
+    else:
+        keep = valid
+    return np.nonzero(keep)
+
+
 def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool):
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,13 +97,7 @@ def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool):
                     c = _positions(i_ids, sm)
                     hit = (r >= 0) & (c >= 0)
                     valid[r[hit], c[hit]] = False
-                masked = np.where(valid, scores, -np.inf)
-                if masked.shape[1] > k:
-                    cut = np.partition(masked, masked.shape[1] - k, axis=1)[:, masked.shape[1] - k]
-                    keep = valid & (masked >= cut[:, None])
-                else:
-                    keep = valid
-                r_idx, c_idx = np.nonzero(keep)
+                r_idx, c_idx = row_top_k(scores, valid, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(q_ids[r_idx]), pa.array(i_ids[c_idx]), pa.array(scores[r_idx, c_idx])],
                     names=["qid", "iid", "score"],
@@ -271,7 +276,8 @@ def neighbor_recs(
     agg = agg.join(
         seen.select("uid", F.col("mid").alias("cand")).distinct(), ["uid", "cand"], "left_anti"
     )
-    ranked = top_k(agg, ["uid"], [F.desc("score"), F.asc("cand")], k)
+    # Means of equal ratings can differ in the last bit; such scores rank as ties, by movie id.
+    ranked = top_k(agg, ["uid"], [F.desc(F.round("score", 9)), F.asc("cand")], k)
     return nest_ranked(ranked.withColumnRenamed("cand", "mid"))
 
 
@@ -340,5 +346,6 @@ __all__ = [
     "recommend_lists",
     "recommend_top_k",
     "recs_diff",
+    "row_top_k",
     "top_k_scores",
 ]

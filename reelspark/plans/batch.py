@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import catalog, recommend, search, stats
+from reelspark.operators import catalog, content, recommend, search, similar, stats
 from reelspark.operators.ranking import flatten_lists
 from reelspark.sources import lines
 from reelspark.sources.tables import read_table
@@ -241,3 +241,24 @@ def approx_score_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_popular_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.popular_share(ratings(spark, folder).rows)
+
+
+# Content-based and hybrid recommendations
+
+def content_similar_query(spark: SparkSession, folder: str) -> DataFrame:
+    return content.content_similar(movie_records(spark, folder), tags(spark, folder).rows, 10)
+
+
+def content_user_recs_query(spark: SparkSession, folder: str) -> DataFrame:
+    latest = stats.latest_rating_per_pair(ratings_with_line(spark, folder))
+    return content.content_user_recs(content_similar_query(spark, folder), latest, 10)
+
+
+def hybrid_recs_query(spark: SparkSession, folder: str) -> DataFrame:
+    return content.reciprocal_rank_fusion(
+        [nest_recs_query(spark, folder), content_user_recs_query(spark, folder)], 10
+    )
+
+
+def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_pairs(read_table(spark, folder, "movie_vectors"), 0.8)

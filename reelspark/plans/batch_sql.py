@@ -260,3 +260,51 @@ SELECT * FROM (
   SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, mid) AS INTEGER)
          AS rank, mid, CAST(score AS DOUBLE) AS score
   FROM scored WHERE score > 0) WHERE rank <= 10"""
+
+# Content tokens of each record (kind letter + trimmed value), IDF weights and cosine top ten.
+_CONTENT = r"""fields AS (
+  SELECT mid, 'g' AS kind, unnest(string_split(genres, '|')) AS v FROM records
+  UNION ALL SELECT mid, 'a', unnest(string_split(actors, '|')) FROM records
+  UNION ALL SELECT mid, 'd', unnest(string_split(directors, '|')) FROM records
+), toks AS (
+  SELECT DISTINCT mid, kind || t AS token FROM (
+    SELECT mid, kind, regexp_replace(v, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM fields)
+  WHERE t <> ''
+  UNION
+  SELECT DISTINCT mid, 't' || tag FROM tags WHERE tag <> '' AND mid IN (SELECT mid FROM records)
+), n AS (SELECT count(DISTINCT mid) AS n FROM records),
+df AS (SELECT token, count(*) AS df FROM toks GROUP BY token),
+wt AS (SELECT token, ln(n.n / df.df) AS w FROM df, n WHERE df.df <= 0.05 * n.n),
+tw AS (SELECT mid, token, w FROM toks JOIN wt USING (token)),
+norms AS (SELECT mid, sqrt(sum(w * w)) AS norm FROM tw GROUP BY mid),
+shared AS (
+  SELECT a.mid, b.mid AS neighbor, sum(a.w * a.w) AS s
+  FROM tw a JOIN tw b ON a.token = b.token AND a.mid <> b.mid GROUP BY ALL
+), content AS (
+  SELECT * FROM (
+    SELECT p.mid, CAST(row_number() OVER (PARTITION BY p.mid ORDER BY
+             least(s / (na.norm * nb.norm), 1.0) DESC, p.neighbor) AS INTEGER) AS rank,
+           p.neighbor, least(s / (na.norm * nb.norm), 1.0) AS sim
+    FROM shared p JOIN norms na ON na.mid = p.mid JOIN norms nb ON nb.mid = p.neighbor)
+  WHERE rank <= 10
+)"""
+
+CONTENT_SIMILAR_SQL = f"WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_CONTENT} SELECT * FROM content"
+
+# Latest rating per pair, similarity-weighted mean over rated neighbours, ten unrated movies per user.
+_CONTENT_RECS = """latest AS (
+  SELECT uid, mid, arg_max(score, (timestamp, line_id)) AS r FROM ratings GROUP BY uid, mid
+), cands AS (
+  SELECT l.uid, c.neighbor AS mid, sum(c.sim * l.r) / sum(c.sim) AS score
+  FROM latest l JOIN content c USING (mid) GROUP BY ALL
+), unrated AS (
+  SELECT * FROM cands WHERE (uid, mid) NOT IN (SELECT (uid, mid) FROM latest)
+), content_recs AS (
+  SELECT uid, list({'mid': mid, 'score': score} ORDER BY round(score, 9) DESC, mid) AS recs FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid) AS rn FROM unrated)
+  WHERE rn <= 10 GROUP BY uid
+)"""
+
+CONTENT_USER_RECS_SQL = (
+    f"WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_CONTENT}, {_CONTENT_RECS} SELECT * FROM content_recs"
+)
