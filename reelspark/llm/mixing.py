@@ -56,22 +56,12 @@ def _moment(share: Column) -> Column:
     return F.when(start == end, share).otherwise((root - start) / (end - start))
 
 
-def mix_sources(docs: DataFrame, schedule: list[tuple[float, float]] | None = None, most_passes: int = 3) -> DataFrame:
-    """Assign training positions so that every source gives the words its weights ask for.
-
-    ``docs`` needs ``doc_id``, ``source`` and ``text``. Every row comes back with
-    ``size`` (words), ``source_size``, ``target`` (of its source, in words) and
-    ``positions``: the moments from 0 to 1 at which it is read, none if the source
-    owes less than it has, up to ``most_passes`` if it owes more. Rows are sorted
-    by first position, unread ones last. Documents are taken whole, so a source
-    meets its target to within half a document. Sources follow each other by code
-    point; the null source is the last. Null and empty texts have size 0. Columns
-    named like an added one are replaced. Reruns give the same result.
-    """
+def _placed(docs: DataFrame, schedule: list[tuple[float, float]], most_passes: int) -> DataFrame:
+    """The documents with the columns that ``mix_sources`` adds, in no order."""
     sized = docs.drop(*ADDED).withColumn("size", word_count(F.col("text"))).withColumn(
         "_order", F.xxhash64("doc_id", F.lit("mix"))).withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
     cells = sized.groupBy("source", "_slice").agg(F.sum("size").alias("cell"))
-    targets = source_targets(cells.groupBy("source").agg(F.sum("cell").alias("source_size")), schedule or SCHEDULE, most_passes)
+    targets = source_targets(cells.groupBy("source").agg(F.sum("cell").alias("source_size")), schedule, most_passes)
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("earlier", F.coalesce(F.sum("cell").over(earlier), F.lit(0))).alias("c").join(
         targets.alias("t"), F.expr("c.source <=> t.source")).select(
@@ -83,10 +73,29 @@ def mix_sources(docs: DataFrame, schedule: list[tuple[float, float]] | None = No
     passes = F.filter(F.array(*map(F.lit, range(most_passes))), lambda n: n * F.col("source_size") + middle < F.col("target"))
     positions = F.transform(passes, lambda n: _moment((n * F.col("source_size") + middle) / F.col("target")))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ADDED]
-    return placed.select(*kept, "size", "source_size", "target", positions.alias("positions")).orderBy(
-        F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id")
+    return placed.select(*kept, "size", "source_size", "target", positions.alias("positions"))
+
+
+def mix_sources(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE, most_passes: int = 3) -> DataFrame:
+    """Assign training positions so that every source gives the words its weights ask for.
 
+    ``docs`` needs ``doc_id``, ``source`` and ``text``. Every row comes back with
+    ``size`` (words), ``source_size``, ``target`` (of its source, in words) and
+    ``positions``: the moments from 0 to 1 at which it is read, none if the source
+    owes less than it has, up to ``most_passes`` if it owes more. Rows are sorted
+    by first position, unread ones last. Documents are taken whole, so a source
+    meets its target to within half a document. Sources follow each other by code
+    point; the null source is the last. Null and empty texts have size 0. Columns
+    named like an added one are replaced. Reruns give the same result.
+    """
+    return _placed(docs, schedule, most_passes).orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id")
 
-def curriculum(mixed: DataFrame) -> DataFrame:
-    """One row for each reading of a document, sorted by its ``position`` in the run."""
-    return mixed.withColumn("position", F.explode("positions")).drop(*ADDED).orderBy("position", "doc_id")
+
+def curriculum(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE, most_passes: int = 3) -> DataFrame:
+    """The documents as they are read in training: a row for each reading, sorted by position.
+
+    Takes the same input as ``mix_sources`` and keeps its columns. Documents that
+    the mix doesn't read are left out, others come up to ``most_passes`` times.
+    """
+    read = _placed(docs, schedule, most_passes).withColumn("_position", F.explode("positions"))
+    return read.orderBy("_position", "doc_id").select(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED])

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from reelspark.llm.bytebpe import text_encoder
 from reelspark.llm.mixing import mix_sources
 from reelspark.llm.neardup import near_duplicates
+from reelspark.llm.neighbours import nearest
 from reelspark.llm.quality import judge
 from reelspark.llm.records import read_records, write_records
+from reelspark.llm.scoring import score_documents
 from reelspark.llm.secrets import find_secrets, labelled_samples, span_text, train_model
 from reelspark.llm.sharding import shard_documents
 from reelspark.llm.storage import shared_folder
@@ -87,3 +89,14 @@ def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
     failed = F.array_contains("failed", "n_words") | F.array_contains("failed", "repeat_ratio")
     return judge(_table(spark, folder, "documents")).select(
         "doc_id", *[F.col("metrics")[c].alias(c) for c in counts], failed.alias("base_failed"), "kept", "failed")
+
+
+def nearest_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector, searched among all."""
+    vectors = _table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def backoff_scores_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Log score of every document under the trigram counts of all others."""
+    return score_documents(_table(spark, folder, "documents"))
