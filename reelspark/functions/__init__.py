@@ -2,7 +2,6 @@
 
 from reelspark.functions.text import (
     ASCII_BLANKS,
-    is_int32,
     parse_finite_double,
     parse_int32,
     split_fields,
@@ -14,7 +13,6 @@ from reelspark.functions.text import (
 
 __all__ = [
     "ASCII_BLANKS",
-    "is_int32",
     "parse_finite_double",
     "parse_int32",
     "split_fields",

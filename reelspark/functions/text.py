@@ -19,8 +19,8 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # An optional sign, digits with an optional fraction, and an optional exponent.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A word is a maximal run of Unicode letters or digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word is a maximal run of Unicode letters or decimal digits.
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def trim_blanks(col: Column | str) -> Column:
@@ -45,11 +45,6 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
-def is_int32(text: Column) -> Column:
-    """True when ``text`` is signed ASCII digits that fit a 32-bit integer."""
-    return F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull(), F.lit(False))
-
-
 def parse_finite_double(text: Column) -> Column:
     """Parse a trimmed decimal number; null for NaN, infinities and overflow."""
     value = text.try_cast("double")
@@ -61,9 +56,13 @@ def parse_finite_double(text: Column) -> Column:
 
 
 def words(col: Column | str) -> Column:
-    """Lower-cased words of a text as an array; an empty array for null text."""
+    """Lower-cased words of a text as an array; an empty array for null text.
+
+    Letters map one to one. ``lower`` alone would split the dotted capital I in
+    two and write a final sigma in its own form.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    found = F.regexp_extract_all(F.lower(c), F.lit(WORD_PATTERN), 0)
+    found = F.regexp_extract_all(F.lower(F.translate(c, "İΣ", "iσ")), F.lit(WORD_PATTERN), 0)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 

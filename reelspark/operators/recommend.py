@@ -37,8 +37,8 @@ def _block_of(col: str, n_blocks: int):
     return F.pmod(F.xxhash64(F.col(col).cast("long")), F.lit(n_blocks)).cast("int")
 
 
-def _n_blocks(df: DataFrame, block_rows: int) -> int:
-    return max(1, math.ceil(df.count() / block_rows))
+def _n_blocks(rows: int, block_rows: int) -> int:
+    return max(1, math.ceil(rows / block_rows))
 
 
 def _unpack(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,16 +118,18 @@ def blocked_candidates(
     positive_only: bool = True,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    most_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Per query id, a superset of its best ``k`` items: ``(qid, iid, score)``.
 
     ``queries`` and ``items`` hold one row per id with a ``features`` array;
     ``exclude_pairs`` (``query_key``, ``item_key``) lists pairs never to score.
+    ``most_rows`` bounds the rows of both sides where counting them is expensive.
     Every query keeps at most ``k`` items per item block plus exact ties, so a
     final ``top_k`` over this result is exact.
     """
-    qb = _n_blocks(queries, block_rows)
-    ib = _n_blocks(items, block_rows)
+    n_queries, n_items = most_rows or (queries.count(), items.count())
+    qb, ib = _n_blocks(n_queries, block_rows), _n_blocks(n_items, block_rows)
 
     def pack(df: DataFrame, key: str, name: str, n: int) -> DataFrame:
         return df.groupBy(_block_of(key, n).alias(f"{name}block")).agg(
@@ -172,6 +174,7 @@ def top_k_scores(
     exclude_self: bool = False,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    most_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Exact ``k`` best positive scores per query: ``(query_key, rank, item_key, score)``.
 
@@ -179,7 +182,7 @@ def top_k_scores(
     """
     cands = blocked_candidates(
         queries, items, k, query_key=query_key, item_key=item_key, cosine=cosine,
-        exclude_self=exclude_self, exclude_pairs=exclude_pairs, block_rows=block_rows,
+        exclude_self=exclude_self, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
     )
     ranked = top_k(cands, ["qid"], [F.desc("score"), F.asc("iid")], k)
     return ranked.select(
@@ -214,9 +217,11 @@ def recommend_top_k(
     k: int = 10,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    most_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Ranked ``(uid, rank, mid, score)``: each user's ``k`` best positive dot products."""
-    ranked = top_k_scores(users, movies, k, exclude_pairs=exclude_pairs, block_rows=block_rows)
+    ranked = top_k_scores(
+        users, movies, k, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows)
     return ranked.select(
         F.col("uid").cast("int").alias("uid"), "rank",
         F.col("mid").cast("int").alias("mid"), "score",
@@ -229,9 +234,10 @@ def recommend_lists(
     k: int = 10,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    most_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``(uid, recs)`` lists of each user's ``k`` best positive movies."""
-    return nest_ranked(recommend_top_k(users, movies, k, exclude_pairs, block_rows))
+    return nest_ranked(recommend_top_k(users, movies, k, exclude_pairs, block_rows, most_rows))
 
 
 def item_neighbors(movie_vectors: DataFrame, k: int = 20, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -255,14 +261,14 @@ def neighbor_recs(
     neighbors: DataFrame,
     user_ratings: DataFrame,
     seen: DataFrame,
-    catalog_mids: DataFrame,
+    catalog_mids: DataFrame | None,
     k: int = 10,
 ) -> DataFrame:
     """Item-based lists: ``score(u, m) = sum(sim * r) / sum(sim)`` over rated neighbors.
 
     ``neighbors`` is ``(mid, neighbor, sim)``, ``user_ratings`` one
     ``(uid, mid, score)`` per rated movie, ``seen`` every ``(uid, mid)`` the user
-    must not be offered, ``catalog_mids`` the movies that may be offered. The
+    must not be offered, ``catalog_mids`` the movies that may be offered (None for all). The
     join fans each rating out to at most the bounded neighbor count of its movie.
     """
     pairs = user_ratings.join(neighbors, "mid").select(
@@ -271,8 +277,8 @@ def neighbor_recs(
     agg = pairs.groupBy("uid", "cand").agg(
         (F.sum(F.col("sim") * F.col("r")) / F.sum("sim")).alias("score")
     )
-    allowed = catalog_mids.select(F.col("mid").alias("cand")).distinct()
-    agg = agg.join(allowed, "cand", "left_semi")
+    if catalog_mids is not None:
+        agg = agg.join(catalog_mids.select(F.col("mid").alias("cand")).distinct(), "cand", "left_semi")
     agg = agg.join(
         seen.select("uid", F.col("mid").alias("cand")).distinct(), ["uid", "cand"], "left_anti"
     )

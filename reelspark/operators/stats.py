@@ -110,22 +110,14 @@ def user_recent_ratings(ratings_with_line: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select("uid", "rank", "mid", "score", "timestamp")
 
 
-def approx_movie_raters(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct raters per movie: a HyperLogLog++ estimate, exact for small movies.
-
-    ``approx_count_distinct`` keeps a fixed-size sketch per movie, so a hot
-    movie costs the same memory as any other. Sketches are precise for large
-    counts but can be off by one for a handful of users; movies whose
-    estimate is below ``exact_below`` are recounted exactly, which touches only
-    their (few) ratings.
+def approx_movie_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct raters per movie from one HyperLogLog sketch each.
+
+    A sketch takes at most ``2 ** lg_k`` registers however many ratings a movie
+    has. It starts as a plain list of hashes, so small counts are exact.
     """
-    est = ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("n_users_est"))
-    small = est.where(F.col("n_users_est") < exact_below).select("mid")
-    exact = ratings.join(small, "mid", "left_semi").groupBy("mid").agg(
-        F.count_distinct("uid").alias("n_exact")
-    )
-    return est.join(exact, "mid", "left").select(
-        "mid", F.coalesce("n_exact", "n_users_est").cast("long").alias("n_users_est")
+    return ratings.groupBy("mid").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", F.lit(lg_k))).alias("n_users_est")
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalog, content, recommend, search, similar, stats
-from reelspark.operators.ranking import flatten_lists
 from reelspark.sources import lines
 from reelspark.sources.tables import read_table
 
@@ -44,6 +43,11 @@ def movie_records(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.movie_records(enriched)
 
 
+def plain_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per catalog ``mid`` with null tags, for jobs that don't read them."""
+    return catalog.movie_records(movies(spark, folder).rows.withColumn("tags", F.lit(None).cast("string")))
+
+
 # Loaders and data-quality reports
 
 def load_movies_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +109,11 @@ def tag_popularity_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_movie_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.genre_movie_counts(movie_records(spark, folder))
+    return catalog.genre_movie_counts(plain_records(spark, folder))
 
 
 def unrated_catalog_movies_query(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.unrated_catalog_movies(movie_records(spark, folder), ratings(spark, folder).rows)
+    return catalog.unrated_catalog_movies(plain_records(spark, folder), ratings(spark, folder).rows)
 
 
 def rating_triples_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +139,7 @@ def monthly_popularity_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_top_movies_query(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.genre_top_movies(movie_records(spark, folder), ratings(spark, folder).rows)
+    return stats.genre_top_movies(plain_records(spark, folder), ratings(spark, folder).rows)
 
 
 def popular_movies_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,20 +177,26 @@ def stored_model_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     return users, items
 
 
+def stored_model_rows(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Rows of the stored vector tables, which bound the model's users and movies."""
+    return read_table(spark, folder, "user_vectors").count(), read_table(spark, folder, "movie_vectors").count()
+
+
 def top_k_per_user_query(spark: SparkSession, folder: str) -> DataFrame:
     users, items = stored_model_inputs(spark, folder)
-    return recommend.recommend_top_k(users, items, 10)
+    return recommend.recommend_top_k(users, items, 10, most_rows=stored_model_rows(spark, folder))
 
 
 def nest_recs_query(spark: SparkSession, folder: str) -> DataFrame:
     users, items = stored_model_inputs(spark, folder)
-    return recommend.recommend_lists(users, items, 10)
+    return recommend.recommend_lists(users, items, 10, most_rows=stored_model_rows(spark, folder))
 
 
 def recs_exclude_seen_query(spark: SparkSession, folder: str) -> DataFrame:
     users, items = stored_model_inputs(spark, folder)
     seen = ratings(spark, folder).rows.select("uid", "mid")
-    return recommend.recommend_lists(users, items, 10, exclude_pairs=seen)
+    return recommend.recommend_lists(
+        users, items, 10, exclude_pairs=seen, most_rows=stored_model_rows(spark, folder))
 
 
 def item_similarity_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,9 +225,6 @@ def recs_refresh_diff_query(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recs_diff(read_table(spark, folder, "stored_recs"), nest_recs_query(spark, folder))
 
 
-__all__ = ["flatten_lists"]
-
-
 # Search
 
 def search_postings_query(spark: SparkSession, folder: str) -> DataFrame:

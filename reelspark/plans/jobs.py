@@ -16,11 +16,13 @@ from reelspark.operators import catalog, model, stats
 from reelspark.plans import batch
 from reelspark.sources import lines
 from reelspark.sources.store import TableStore, shared_folder
+from reelspark.sources.tables import read_table
 
 MOVIE_TYPES = {"mid": "int", **{c: "string" for c in lines.MOVIE_TEXT_COLUMNS}}
 RATING_TYPES = {"uid": "int", "mid": "int", "score": "double", "timestamp": "int"}
 TAG_TYPES = {"uid": "int", "mid": "int", "tag": "string", "timestamp": "int"}
 
+RATINGS_PER_BLOCK = 4_000_000
 NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 KEYED_COPIES = [("movies", "mid"), ("ratings", "uid"), ("ratings", "mid"), ("tags", "uid"), ("tags", "mid")]
@@ -86,16 +88,17 @@ def bucket_of(key: str, n_buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
-def keyed_copy(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
+def keyed_copy(df: DataFrame, key: str, n_buckets: int, n_files: int = 8) -> DataFrame:
     """Rows laid out by ``key``: one folder per key bucket, sorted by key inside.
 
     A lookup filters on the bucket column (partition pruning reads one folder)
     and on the key (Parquet min/max statistics skip row groups of the sorted
-    files).
+    files). The rows of a bucket are dealt to several files, so a key that holds
+    many rows is written by several tasks.
     """
     return (
         df.withColumn("bucket", bucket_of(key, n_buckets))
-        .repartition(n_buckets, "bucket")
+        .repartition(n_buckets * n_files, "bucket", F.pmod(F.xxhash64(*df.columns), F.lit(n_files)))
         .sortWithinPartitions(key)
     )
 
@@ -149,16 +152,16 @@ def recommend_from_stored_model_query(spark: SparkSession, folder: str) -> DataF
 
 
 def ingest_catalog(spark: SparkSession, folder: str, store: TableStore, preview: int = 20) -> DataFrame:
-    """The catalog load: store the parsed files and their rejects, then the enriched catalog."""
+    """The catalog load: the parsed files, their rejects and the enriched catalog, visible together or not at all."""
     movies, ratings, tags = batch.movies(spark, folder), batch.ratings(spark, folder), batch.tags(spark, folder)
-    store.write_many({
-        "movies": movies.rows,
+    stored_movies, movie_entry = store.stage("movies", movies.rows)
+    stored_tags, tag_entry = store.stage("tags", tags.rows)
+    rest = {
         "ratings": ratings.rows,
-        "tags": tags.rows,
         "quarantine": lines.quarantine_lines(movies, ratings, tags),
-    })
-    enriched = catalog.movies_with_tags(store.read("movies"), catalog.tag_rollup(store.read("tags")))
-    store.write("movies_with_tags", enriched)
+        "movies_with_tags": catalog.movies_with_tags(stored_movies, catalog.tag_rollup(stored_tags)),
+    }
+    store.commit([movie_entry, tag_entry, *[store.stage(table, df)[1] for table, df in rest.items()]])
     result = store.read("movies_with_tags")
     if preview:
         result.show(preview)
@@ -172,7 +175,7 @@ def ingest_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
 def batch_statistics(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Write the per-movie, popularity, monthly and genre statistics tables."""
     movies, ratings = batch.movies(spark, folder), batch.ratings(spark, folder)
-    records = catalog.movie_records(movies.rows.withColumn("tags", F.lit(None).cast("string")))
+    records = batch.plain_records(spark, folder)
     tables = {
         "movie_rating_stats": stats.movie_rating_stats(ratings.rows),
         "popular_movies": stats.popular_movies(ratings.rows, movies.rows),
@@ -192,10 +195,15 @@ def batch_statistics_query(spark: SparkSession, folder: str) -> DataFrame:
     return batch_statistics(spark, folder, new_store(spark))
 
 
+def als_blocks(ratings: DataFrame) -> int:
+    """Blocks for users and for movies: one per few million ratings, ten at least."""
+    return max(10, ratings.count() // RATINGS_PER_BLOCK)
+
+
 def als_train_query(spark: SparkSession, folder: str) -> DataFrame:
     """Factor model (rank 50, 5 iterations, regularization 0.01, seed 42) on all ratings."""
     triples = catalog.rating_triples(batch.ratings(spark, folder).rows)
-    return model.factor_table(model.als_fit(triples))
+    return model.factor_table(model.als_fit(triples, blocks=als_blocks(read_table(spark, folder, "rating_lines"))))
 
 
 def als_holdout_rmse_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,11 +212,16 @@ def als_holdout_rmse_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_users(spark: SparkSession, folder: str, store: TableStore, k: int = 10) -> DataFrame:
     """The offline recommender: store ratings and movies, train on the stored ratings,
-    score every trained user against the catalog and replace the stored lists."""
+    score every trained user against the catalog and replace the stored lists and
+    the ``model`` they come from together."""
     store_tables(spark, folder, store)
     ratings, movies = scan_ratings(store), scan_movies(store)
-    fitted = model.als_fit(catalog.rating_triples(ratings))
-    return store_user_recs(store, model.model_recs(fitted, catalog.catalog_ids(movies), k))
+    fitted = model.als_fit(catalog.rating_triples(ratings), blocks=als_blocks(ratings))
+    store.write_many({
+        "model": model.factor_table(fitted),
+        "user_recs": model.model_recs(fitted, catalog.catalog_ids(movies), k),
+    })
+    return store.read("user_recs")
 
 
 def recommend_users_query(spark: SparkSession, folder: str) -> DataFrame:

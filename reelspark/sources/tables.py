@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-class Inputs:
-    """Lazy access to the input tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)

@@ -13,17 +13,21 @@ atomic commit tagged with the batch id:
 * ``history``: the file ratings merged with the events, latest per pair;
 * ``recs``: the store of recommendation lists; touched users get a list
   recomputed from their recent movies and the stored item neighbours;
-* ``hourly`` and ``popular``: the feed counts.
+* ``hourly`` and ``popular``: the feed counts, recomputed only for the hours and
+  movies that the batch touches.
 
-A batch id already committed is skipped, so replays after a failure between
-the commit and the checkpoint change nothing, and the stream's checkpoint in
-the store folder lets a restarted job resume where it stopped. Every table's
+Events and rejected messages that the store already holds are left out, so a
+repeated batch or a replay of the whole feed, however it is cut, changes
+nothing, and the stream's checkpoint in the store folder lets a restarted job
+resume where it stopped. Every table's
 final content depends only on the set of messages, not on how they were cut
 into batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +86,6 @@ class RealtimeRecommender:
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         store = self.store
-        last = store.last_batch("events")
-        if last is not None and batch_id <= last:
-            return
         checked = feed.check_messages(messages)
         old_events = store.read("events")
         fresh = feed.first_events(checked).join(old_events.select("event_id"), "event_id", "left_anti")
@@ -121,20 +122,33 @@ class RealtimeRecommender:
         )
         recs = store.read("recs").join(lists.select("uid"), "uid", "left_anti").unionByName(lists)
 
+        bad = feed.bad_messages(checked).join(store.read("quarantine").select("seq"), "seq", "left_anti").select(
+            "seq", "arrived", "payload", "reason")
         recent, entry = store.stage("recent", recent)
         staged.append(entry)
         for table, df, op in [
             ("history", history, "replace"),
             ("recs", recs, "replace"),
-            ("hourly", feed.hourly_counts(events), "replace"),
-            ("popular", feed.popular_counts(events), "replace"),
-            ("quarantine", feed.bad_messages(checked), "append"),
+            ("hourly", recounted(store.read("hourly"), events, fresh, feed.hourly_counts, "hour"), "replace"),
+            ("popular", recounted(store.read("popular"), events, fresh, feed.popular_counts, "mid"), "replace"),
+            ("quarantine", bad, "append"),
             ("late_events", feed.late_events(fresh), "append"),
         ]:
             staged.append(store.stage(table, df, op)[1])
         store.commit(staged, batch_id)
 
 
+def recounted(
+    counts: DataFrame, events: DataFrame, fresh: DataFrame, count: Callable[[DataFrame], DataFrame], key: str,
+) -> DataFrame:
+    """The counts with the rows of every key that ``fresh`` events touch counted anew."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    keyed = lambda df: df if key in df.columns else df.withColumn(key, hour)
+    touched = keyed(fresh).select(key).distinct()
+    again = count(keyed(events).join(touched, key, "left_semi"))
+    return counts.join(touched, key, "left_anti").unionByName(again)
+
+
 def run_feed(
     job: RealtimeRecommender,
     feed_path: str,

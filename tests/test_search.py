@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from reelspark.functions.text import words
 from reelspark.operators import search
 from reelspark.plans import batch, batch_sql
 from tests.conftest import assert_same_rows, duck
@@ -39,3 +40,8 @@ def test_close_words_finds_every_single_edit(spark):
 
     want = {(t, w) for t in terms for w in vocab if lev(t, w) <= 1}
     assert got == want
+
+
+def test_words_map_letters_one_to_one(spark):
+    text = spark.createDataFrame([("İSTANBUL ΟΔΟΣ x² 7½ Ⅷ",)], "t string")
+    assert text.select(words("t")).first()[0] == ["istanbul", "οδοσ", "x", "7"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from reelspark.plans import batch, jobs
@@ -41,8 +42,29 @@ def test_keyed_lookup_returns_exactly_the_key_rows(spark, small):
     store = jobs.new_store(spark)
     jobs.keyed_layout(spark, small, store)
     ratings = batch.ratings(spark, small).rows
-    for uid in [7, 8]:
-        want = rows_of(ratings.where(f"uid = {uid}"))
-        assert rows_of(jobs.lookup(store, "ratings", "uid", uid)) == want
+    for key, value in [("uid", 7), ("uid", 8), ("mid", 296)]:
+        want = rows_of(ratings.where(f"{key} = {value}"))
+        assert rows_of(jobs.lookup(store, "ratings", key, value)) == want
+    assert len(set(jobs.lookup(store, "ratings", "mid", 296).select("_metadata.file_path").distinct().collect())) > 1
     plan = jobs.lookup(store, "ratings", "uid", 7)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan
+
+
+def test_failed_catalog_load_changes_nothing(spark, small, monkeypatch):
+    store = jobs.new_store(spark)
+    store.write_many({name: spark.range(1) for name in ("movies", "tags", "ratings", "quarantine", "movies_with_tags")})
+    broken = spark.range(3).selectExpr("assert_true(id < 1) IS NULL AS ok")
+    monkeypatch.setattr(jobs.catalog, "movies_with_tags", lambda *_: broken)
+    with pytest.raises(Exception, match="assert_true|not true"):
+        jobs.ingest_catalog(spark, small, store, preview=0)
+    for name in ("movies", "tags", "ratings", "quarantine", "movies_with_tags"):
+        assert store.read(name).columns == ["id"], name
+
+
+def test_recommend_users_stores_the_model_of_its_lists(spark, data_root):
+    store = jobs.new_store(spark)
+    lists = jobs.recommend_users(spark, f"{data_root}/sf0.001", store)
+    vectors = {(r.kind, r.id): np.array(r.features) for r in store.read("model").collect()}
+    for row in lists.limit(20).collect():
+        for rec in row.recs:
+            assert rec.score == pytest.approx(float(vectors["user", row.uid] @ vectors["movie", rec.mid]), abs=1e-4)
