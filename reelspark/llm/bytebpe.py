@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,12 @@ def plainly_spaced(text: str) -> bool:
     return len(words) == gaps + 1 and len("".join(words)) + gaps == len(text)
 
 
+@lru_cache(maxsize=2)
+def word_cache(path: str) -> WordCache:
+    """The words that this process has encoded with a tokenizer, kept from task to task."""
+    return WordCache(CACHE_WORDS)
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a file, without truncation and padding."""
@@ -39,31 +46,27 @@ def text_encoder(path: str, end: int | None = None) -> Callable[[pa.Array], list
     new words go to the library together, some on each line. Texts with other spacing
     or with the text of a special token go to the library whole.
     """
-    cache = WordCache(CACHE_WORDS)
     tail = b"" if end is None else np.uint32(end).tobytes()
 
     def whole(text: str) -> np.ndarray:
         return np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4")
 
-    def learn(words: set[str]) -> None:
+    def learn(words: set[str], cache: WordCache) -> None:
         new = cache.unknown(words)
-        lines = [new[begin : begin + LINES] for begin in range(0, len(new), LINES)]
-        line_end = whole("\n")[0]
-        for part, found in zip(lines, load_tokenizer(path).encode_batch_fast(["\n".join(part) for part in lines], add_special_tokens=False), strict=True):
-            ids, start = np.array(found.ids, "<u4"), 0
-            data = ids.tobytes()
-            for word, stop in zip(part, [*np.flatnonzero(ids == line_end).tolist(), len(ids)], strict=True):
-                cache[word] = data[4 * start : 4 * stop]
-                start = stop + 1
+        lines = ["\n".join(new[begin : begin + LINES]) + "\n" for begin in range(0, len(new), LINES)]
+        found = load_tokenizer(path).encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4")
+        ends, data = (4 * np.flatnonzero(ids == whole("\n")[0])).tolist(), ids.tobytes()
+        cache.update((word, data[start:end]) for word, start, end in zip(new, [0, *[e + 4 for e in ends]], ends))
 
     def encode(texts: pa.Array) -> list[bytes]:
         special = [t.content for t in load_tokenizer(path).get_added_tokens_decoder().values()]
-        line_end, out = whole("\n").tobytes(), []
+        cache, line_end, out = word_cache(path), whole("\n").tobytes(), []
         for begin in range(0, len(texts), BATCH_TEXTS):
             part = texts.slice(begin, BATCH_TEXTS).to_pylist()
             plain = [plainly_spaced(t) and not any(s in t for s in special) for t in part]
             cut = [t.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r") if ok else [] for t, ok in zip(part, plain, strict=True)]
-            learn(set().union(*cut) - {"\n"})
+            learn(set().union(*cut) - {"\n"}, cache)
             cache["\n"] = line_end
             out += [b"".join(map(cache.__getitem__, words)) + tail if ok else whole(t).tobytes() + tail
                     for t, words, ok in zip(part, cut, plain, strict=True)]

@@ -4,12 +4,14 @@ A record is framed as
 
     length   uint64   bytes of the payload
     check    uint32   masked checksum of the length
-    payload           document id (int64), then the token ids (uint32)
+    payload           document id (int64), bytes per id (uint8), then the token ids
     check    uint32   masked checksum of the payload
 
 all little-endian. A checksum is the CRC-32 of the bytes, rotated and shifted
-by a constant, so that a record which itself holds checksums stays safe. The
-index has one row per record with its file and offset: readers can fetch
+by a constant, so that a record which itself holds checksums stays safe. Ids
+take two bytes each in records where all of them fit, else four.
+
+The index has one row per record with its file and offset: readers can fetch
 records in any order. Files appear in the index only once their task is done,
 so a repeated task leaves at most an unused file.
 """
@@ -28,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<I")
+HEAD, TAIL, PAYLOAD = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<qB")
 INDEX = "doc_id BIGINT, file STRING, offset BIGINT, length BIGINT, n_tokens BIGINT, part INT, place BIGINT"
 READ = "doc_id BIGINT, start BIGINT, tokens BINARY"
 FILE_BYTES = 16 << 20
@@ -55,6 +57,24 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+def serialize(doc_id: int, tokens: bytes) -> bytes:
+    """The payload for a document and its little-endian uint32 ids."""
+    ids = token_array(tokens)
+    width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
+    return PAYLOAD.pack(doc_id, width) + ids.astype(f"<u{width}").tobytes()
+
+
+def deserialize(payload: bytes) -> tuple[int, bytes]:
+    """The document id and the uint32 ids of a payload."""
+    doc_id, width = PAYLOAD.unpack_from(payload)
+    return doc_id, np.frombuffer(payload, f"<u{width}", offset=PAYLOAD.size).astype("<u4").tobytes()
+
+
+def token_array(tokens: bytes) -> np.ndarray:
+    """The ids of a record as an array."""
+    return np.frombuffer(tokens, "<u4")
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
 
@@ -81,7 +101,7 @@ def write_records(docs: DataFrame, folder: str, encode: Callable[[pa.Array], lis
                 ids = batch["doc_id"].fill_null(0)
                 rows = []
                 for doc_id, tokens in zip(ids.to_pylist(), encode(batch["text"].fill_null("")), strict=True):
-                    record = frame(struct.pack("<q", doc_id) + tokens)
+                    record = frame(serialize(doc_id, tokens))
                     out.write(record)
                     rows.append((doc_id, name, offset, len(record), len(tokens) // 4, part, place))
                     offset += len(record)
@@ -119,14 +139,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 for file, offset, length in zip(*[rows[c].to_pylist() for c in ("file", "offset", "length")], strict=True):
                     if file != name:
                         name, source = file, system.open_input_file(f"{path}/{file}")
-                    payload = unframe(source.read_at(length, offset))
-                    ids.append(struct.unpack_from("<q", payload)[0])
-                    tokens.append(payload[8:])
+                    doc_id, found = deserialize(unframe(source.read_at(length, offset)))
+                    ids.append(doc_id)
+                    tokens.append(found)
                 yield pa.record_batch([pa.array(ids, pa.int64()), rows["start"], pa.array(tokens, pa.binary())], names=["doc_id", "start", "tokens"])
 
     return index.select("file", "offset", "length", "start").mapInArrow(read, READ)
-
-
-def token_array(tokens: bytes) -> np.ndarray:
-    """The ids of a record as an array."""
-    return np.frombuffer(tokens, "<u4")

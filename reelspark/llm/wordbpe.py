@@ -176,6 +176,12 @@ def load_bpe(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+@lru_cache(maxsize=1)
+def word_cache(path: str) -> WordCache:
+    """The words that this process has encoded, kept from task to task."""
+    return WordCache(CACHE_WORDS)
+
+
 def encode_texts(bpe: WordBpe, texts: list[str], cache: WordCache) -> list[bytes]:
     """Ids of whole texts; ``cache`` remembers words between calls."""
     plain = [plainly_spaced(t) and not any(s in t for s in bpe.special) for t in texts]
@@ -200,7 +206,7 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     library's own path. ``path`` must be readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, cache = load_bpe(path), WordCache(CACHE_WORDS)
+        bpe, cache = load_bpe(path), word_cache(path)
         for batch in pieces(batches):
             ids = encode_texts(bpe, batch["text"].fill_null("").to_pylist(), cache)
             yield pa.record_batch(
