@@ -2,7 +2,7 @@
 
 The count table is partitioned by n-gram hash. Documents meet it in groups: a
 group sends each distinct n-gram once with its local count, the table's
-partitions add up the counts of all groups and answer with the totals, and the
+partitions add up the counts of all groups and answer with the counts elsewhere, and the
 group joins them to the n-grams of its documents and sums the scores.
 
 Every document is scored against all others: its own n-grams are taken off the
@@ -21,25 +21,26 @@ from reelspark.llm.mixing import word_count
 from reelspark.llm.words import find_words, inside_one_text, rolling
 
 GRAMS = "bucket INT, grp BIGINT, grams BINARY, counts BINARY"
-TOTALS = "bucket INT, grp BIGINT, totals BINARY"
+OTHERS = "bucket INT, grp BIGINT, others BINARY"
 SCORES = "doc_id BIGINT, n_words BIGINT, log_score DOUBLE"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The upper 48 bits of each value."""
-    return values.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:].tobytes()
+    """Whole numbers, compressed byte by byte of equal weight; small ones take little room."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True) + len(values).to_bytes(8, "little")
 
 
 def _unpack(data: pa.Scalar) -> np.ndarray:
-    parts = np.frombuffer(data.as_buffer(), "<u2").reshape(-1, 3)
-    values = np.zeros((len(parts), 4), "<u2")
-    values[:, 1:] = parts
-    return values.view("<u8").ravel()
+    data = data.as_py()
+    size = int.from_bytes(data[-8:], "little")
+    planes = np.frombuffer(pa.decompress(data[:-8], 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
 
 
 def _distinct(grams: np.ndarray, bits: int) -> np.ndarray:
     """What names an n-gram within its bucket: the 48 bits after those of the bucket."""
-    return grams << np.uint64(bits) >> np.uint64(16) << np.uint64(16)
+    return grams << np.uint64(bits) >> np.uint64(16)
 
 
 class _Group:
@@ -53,16 +54,16 @@ class _Group:
         self.owner = np.concatenate([owner[at] for at in self.starts])
 
 
-def _bucket_totals(rows: pa.Table) -> pa.Table:
-    """One partition of the count table: each group's n-grams with their counts in the whole corpus."""
-    grams = [_unpack(data) for data in rows["grams"]]
-    counts = np.concatenate([np.frombuffer(data.as_buffer(), "<u4") for data in rows["counts"]])
+def _count_others(rows: pa.Table) -> pa.Table:
+    """One partition of the count table: how often each group's n-grams occur in all other groups."""
+    grams = [np.cumsum(_unpack(data)) for data in rows["grams"]]
+    counts = np.concatenate([_unpack(data) for data in rows["counts"]]).astype(np.int64)
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.int64)[place]
+    others = np.bincount(place, counts).astype(np.int64)[place] - counts
     cuts = np.cumsum([len(g) for g in grams])[:-1]
     return pa.table({
         "bucket": rows["bucket"], "grp": rows["grp"],
-        "totals": pa.array([part.tobytes() for part in np.split(totals, cuts)], pa.binary()),
+        "others": pa.array([_pack(part) for part in np.split(others, cuts)], pa.binary()),
     })
 
 
@@ -83,7 +84,7 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = 0.4) -> D
         grams, out = _Group(rows["text"], order).grams, []
         for bucket, at in by_bucket(grams, bits):
             names, counts = np.unique(_distinct(grams[at], bits), return_counts=True)
-            out.append((bucket, _pack(names), counts.astype("<u4").tobytes()))
+            out.append((bucket, _pack(np.diff(names, prepend=np.uint64(0))), _pack(counts)))
         return pa.table({
             "bucket": pa.array([b for b, _, _ in out], pa.int32()), "grp": pa.array([rows["grp"][0].as_py()] * len(out), pa.int64()),
             "grams": pa.array([g for _, g, _ in out], pa.binary()), "counts": pa.array([c for _, _, c in out], pa.binary()),
@@ -91,13 +92,13 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = 0.4) -> D
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(rows["text"], order)
-        totals = dict(zip(answers["bucket"].to_pylist(), answers["totals"], strict=True))
+        others = dict(zip(answers["bucket"].to_pylist(), answers["others"], strict=True))
         seen = np.zeros(len(group.grams), np.int64)
         for bucket, at in by_bucket(group.grams, bits):
-            _, place = np.unique(_distinct(group.grams[at], bits), return_inverse=True)
+            _, place, here = np.unique(_distinct(group.grams[at], bits), return_inverse=True, return_counts=True)
             own = group.owner[at] * (place.max() + 1) + place
             _, copy, count = np.unique(own, return_inverse=True, return_counts=True)
-            seen[at] = np.frombuffer(totals[bucket].as_buffer(), np.int64)[place] - count[copy]
+            seen[at] = (_unpack(others[bucket]).astype(np.int64) + here)[place] - count[copy]
         size = np.diff(group.words.bounds)
         owner = group.words.owner
         cuts = np.cumsum([len(at) for at in group.starts])
@@ -115,8 +116,8 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = 0.4) -> D
         total = np.bincount(owner, np.log(chance), len(size))
         return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(size, pa.int64()), "log_score": pa.array(total, pa.float64())})
 
-    totals = grouped.groupBy("grp").applyInArrow(send, GRAMS).groupBy("bucket").applyInArrow(_bucket_totals, TOTALS)
-    scored = grouped.groupBy("grp").cogroup(totals.groupBy("grp")).applyInArrow(score, SCORES)
+    others = grouped.groupBy("grp").applyInArrow(send, GRAMS).groupBy("bucket").applyInArrow(_count_others, OTHERS)
+    scored = grouped.groupBy("grp").cogroup(others.groupBy("grp")).applyInArrow(score, SCORES)
     return scored.withColumn("mean_score", F.try_divide("log_score", "n_words"))
 
 
