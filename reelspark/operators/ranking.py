@@ -35,6 +35,14 @@ def top_k(
     return ranked.where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
+def top_k_near_ties(df: DataFrame, by: str, score: str, key: str, k: int, tie: float) -> DataFrame:
+    """The ``k`` largest scores of each group, where scores at most ``tie`` apart rank by ``key``."""
+    falling = Window.partitionBy(by).orderBy(F.desc(score), F.asc(key))
+    drop = F.coalesce(F.lag(score).over(falling) - F.col(score) > tie, F.lit(False))
+    levels = df.withColumn("drop", drop.cast("int")).withColumn("level", F.sum("drop").over(falling))
+    return top_k(levels, [by], [F.asc("level"), F.asc(key)], k).drop("drop", "level")
+
+
 def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Top ``k`` rows of a whole table, ranked from 1.
 

@@ -6,7 +6,7 @@ sides are cut into blocks of at most a few thousand vectors, each block is
 packed into a single row, and block pairs meet through an equi-join on
 ``(query_block, item_block)``. Each block pair becomes one numpy matrix
 product inside ``mapInArrow`` that emits only the best ``k`` items of every
-query row (plus exact ties at the cut). A final ``row_number`` window keeps the
+query row (and some ties at the cut). A final ``row_number`` window keeps the
 global best ``k`` per query. Rows shipped per block pair are bounded by the
 block size, and the shuffle carries ``|Q| * item_blocks + |I| * query_blocks``
 vectors instead of ``|Q| * |I|`` pairs.
@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.ranking import REC_SCHEMA, flatten_lists, nest_ranked, top_k
+from reelspark.operators.ranking import REC_SCHEMA, flatten_lists, nest_ranked, top_k, top_k_near_ties
 
 DEFAULT_BLOCK_ROWS = 2048
+NEAR_TIE = 1e-12
 
 CANDIDATE_SCHEMA = "qid BIGINT, iid BIGINT, score DOUBLE"
 
@@ -58,18 +59,25 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ids[pos] == wanted, pos, -1)
 
 
-def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) indices of each row's ``k`` best valid scores, plus exact ties at the cut."""
+def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) indices of each row's ``k`` best valid scores.
+
+    Of the scores within ``tie`` of the cut, the first ``k`` columns stay, so columns
+    must be in the order that breaks ties and a row never gives more than ``2 * k``.
+    """
     masked = np.where(valid, scores, -np.inf)
     if masked.shape[1] > k:
         cut = np.partition(masked, masked.shape[1] - k, axis=1)[:, masked.shape[1] - k]
-        keep = valid & (masked >= cut[:, None])
+        keep = valid & (masked >= cut[:, None] - tie)
+        crowded = np.flatnonzero(keep.sum(axis=1) > k)
+        level = keep[crowded] & (masked[crowded] <= cut[crowded, None] + tie)
+        keep[crowded] &= ~level | (np.cumsum(level, axis=1) <= k)
     else:
         keep = valid
     return np.nonzero(keep)
 
 
-def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool):
+def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool, tie: float):
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             q_col, i_col, s_col = batch.column("q"), batch.column("i"), batch.column("seen")
@@ -97,7 +105,7 @@ def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool):
                     c = _positions(i_ids, sm)
                     hit = (r >= 0) & (c >= 0)
                     valid[r[hit], c[hit]] = False
-                r_idx, c_idx = row_top_k(scores, valid, k)
+                r_idx, c_idx = row_top_k(scores, valid, k, tie)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(q_ids[r_idx]), pa.array(i_ids[c_idx]), pa.array(scores[r_idx, c_idx])],
                     names=["qid", "iid", "score"],
@@ -119,24 +127,25 @@ def blocked_candidates(
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     most_rows: tuple[int, int] | None = None,
+    tie: float = 0.0,
 ) -> DataFrame:
     """Per query id, a superset of its best ``k`` items: ``(qid, iid, score)``.
 
     ``queries`` and ``items`` hold one row per id with a ``features`` array;
     ``exclude_pairs`` (``query_key``, ``item_key``) lists pairs never to score.
     ``most_rows`` bounds the rows of both sides where counting them is expensive.
-    Every query keeps at most ``k`` items per item block plus exact ties, so a
-    final ``top_k`` over this result is exact.
+    Every query keeps its best items per item block, at most ``2 * k``, so a final
+    ``top_k`` is exact. Scores within ``tie`` of each other count as equal.
     """
     n_queries, n_items = most_rows or (queries.count(), items.count())
     qb, ib = _n_blocks(n_queries, block_rows), _n_blocks(n_items, block_rows)
 
     def pack(df: DataFrame, key: str, name: str, n: int) -> DataFrame:
         return df.groupBy(_block_of(key, n).alias(f"{name}block")).agg(
-            F.collect_list(F.struct(
+            F.sort_array(F.collect_list(F.struct(
                 F.col(key).cast("long").alias("id"),
                 F.col("features").cast("array<float>").alias("features"),
-            )).alias(name)
+            ))).alias(name)
         )
 
     q_rows = pack(queries, query_key, "q", qb).select(
@@ -159,7 +168,7 @@ def blocked_candidates(
             "seen", F.lit(None).cast("array<struct<qid:bigint,iid:bigint>>")
         )
     return pairs.select("q", "i", "seen").mapInArrow(
-        _kernel(k, cosine, exclude_self, positive_only), CANDIDATE_SCHEMA
+        _kernel(k, cosine, exclude_self, positive_only, tie), CANDIDATE_SCHEMA
     )
 
 
@@ -175,16 +184,22 @@ def top_k_scores(
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     most_rows: tuple[int, int] | None = None,
+    tie: float = 0.0,
 ) -> DataFrame:
     """Exact ``k`` best positive scores per query: ``(query_key, rank, item_key, score)``.
 
-    Order is score descending, then item id ascending; ranks start at 1.
+    Order is score descending, then item id ascending; ranks start at 1. Scores
+    within ``tie`` of each other rank by item id.
     """
     cands = blocked_candidates(
         queries, items, k, query_key=query_key, item_key=item_key, cosine=cosine,
         exclude_self=exclude_self, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
+        tie=tie,
     )
-    ranked = top_k(cands, ["qid"], [F.desc("score"), F.asc("iid")], k)
+    if tie:
+        ranked = top_k_near_ties(cands, "qid", "score", "iid", k, tie)
+    else:
+        ranked = top_k(cands, ["qid"], [F.desc("score"), F.asc("iid")], k)
     return ranked.select(
         F.col("qid").alias(query_key), "rank", F.col("iid").alias(item_key), "score"
     )
@@ -244,12 +259,13 @@ def item_neighbors(movie_vectors: DataFrame, k: int = 20, block_rows: int = DEFA
     """``(mid, rank, neighbor, sim)``: each movie's ``k`` nearest other movies by cosine.
 
     All-zero vectors take part on neither side; only positive similarities
-    are kept.
+    are kept. Similarities within 1e-12 of each other rank by neighbor, since
+    equal directions can differ by a rounding error.
     """
     vectors = nonzero_vectors(movie_vectors).select("mid", "features")
     ranked = top_k_scores(
         vectors, vectors.withColumnRenamed("mid", "neighbor"), k, query_key="mid", item_key="neighbor", cosine=True,
-        exclude_self=True, block_rows=block_rows,
+        exclude_self=True, block_rows=block_rows, tie=NEAR_TIE,
     )
     return ranked.select(
         F.col("mid").cast("int").alias("mid"), "rank",

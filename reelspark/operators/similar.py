@@ -4,10 +4,10 @@ Every vector gets ``bands * bits`` sign bits from fixed random hyperplanes
 (the same hyperplanes on every executor: they come from a seeded generator).
 Two vectors at angle ``theta`` agree on a bit with probability
 ``1 - theta / pi``; a band is the concatenation of ``bits`` bits, and two movies
-become candidates when they agree on a whole band. At cosine 0.8 a bit agrees
-with probability 0.795, a 10-bit band with 0.10, and at least one of 32
-bands with 0.97; more similar pairs are found more often still, while
-unrelated pairs (cosine near 0) meet in a band about 3% of the time.
+become candidates when they agree on a whole band. Bits grow with the logarithm
+of the catalog, so a band's buckets keep their size; bands grow with them, so a
+pair at the threshold still meets in some band with probability 0.97. More
+similar pairs are found more often still.
 
 Candidates are never written out as rows. Movies are grouped by
 ``(band, signature)``; a large bucket is cut into sub-blocks of bounded size,
@@ -18,6 +18,7 @@ several bands is kept once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,15 +27,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.recommend import DEFAULT_BLOCK_ROWS, nonzero_vectors
+from reelspark.sources.store import written
 
-BANDS = 32
-BITS = 10
+BUCKET_MOVIES = 16
+FOUND = 0.97
 SEED = 20240611
 
-SIGNATURE_SCHEMA = "band INT, sig BIGINT, mid BIGINT, features ARRAY<DOUBLE>"
+SIGNATURE_SCHEMA = "mid BIGINT, features ARRAY<DOUBLE>, sigs ARRAY<BIGINT>"
 PAIR_SCHEMA = "mid BIGINT, neighbor BIGINT, sim DOUBLE"
 
 
+def band_plan(n_movies: int, threshold: float, found: float = FOUND) -> tuple[int, int]:
+    """(bands, bits) that keep buckets small and find a pair at ``threshold`` with probability ``found``."""
+    bits = max(4, math.ceil(math.log2(max(n_movies, 1) / BUCKET_MOVIES)))
+    meet = (1 - math.acos(threshold) / math.pi) ** bits
+    bands = math.ceil(math.log(1 - found) / math.log1p(-meet)) if meet < 1 else 1
+    return bands, bits
+
+
 def _hyperplanes(dim: int, bands: int, bits: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dim, bands * bits))
 
@@ -57,13 +67,9 @@ def _signature_kernel(bands: int, bits: int, seed: int):
                 planes[dim] = _hyperplanes(dim, bands, bits, seed)
             bits_set = (x @ planes[dim] >= 0).reshape(batch.num_rows, bands, bits)
             sigs = (bits_set.astype(np.int64) * weights).sum(axis=2)
-            band_ids = np.tile(np.arange(bands, dtype=np.int32), batch.num_rows)
-            rep = np.repeat(np.arange(batch.num_rows), bands)
-            unit = pa.FixedSizeListArray.from_arrays(pa.array(x[rep].ravel()), dim).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(band_ids), pa.array(sigs.ravel()), pa.array(mids[rep]), unit],
-                names=["band", "sig", "mid", "features"],
-            )
+            unit = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), dim).cast(pa.list_(pa.float64()))
+            sig_lists = pa.FixedSizeListArray.from_arrays(pa.array(sigs.ravel()), bands).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(mids), unit, sig_lists], names=["mid", "features", "sigs"])
 
     return sign
 
@@ -99,8 +105,6 @@ def similar_pairs(
     movie_vectors: DataFrame,
     threshold: float = 0.8,
     *,
-    bands: int = BANDS,
-    bits: int = BITS,
     seed: int = SEED,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
@@ -113,10 +117,12 @@ def similar_pairs(
     vectors = nonzero_vectors(movie_vectors).select(
         F.col("mid").cast("long").alias("mid"), F.col("features").cast("array<double>").alias("features")
     )
-    signed = vectors.mapInArrow(_signature_kernel(bands, bits, seed), SIGNATURE_SCHEMA)
-    sizes = signed.groupBy("band", "sig").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("n_sub")
-    ).where(F.col("n_sub") > 0)
+    bands, bits = band_plan(movie_vectors.count(), threshold)
+    hashed = written(vectors.mapInArrow(_signature_kernel(bands, bits, seed), SIGNATURE_SCHEMA), "signatures")
+    signed = hashed.select("mid", "features", F.posexplode("sigs").alias("band", "sig"))
+    # A bucket of one movie holds no pair, so its vector need not travel.
+    sizes = signed.groupBy("band", "sig").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
+        "band", "sig", F.ceil(F.col("n") / F.lit(block_rows)).cast("int").alias("n_sub"))
     members = signed.join(sizes, ["band", "sig"]).withColumn(
         "sub", F.pmod(F.xxhash64("mid"), F.col("n_sub")).cast("int")
     )

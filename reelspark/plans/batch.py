@@ -253,7 +253,7 @@ def approx_popular_movies_query(spark: SparkSession, folder: str) -> DataFrame:
 # Content-based and hybrid recommendations
 
 def content_similar_query(spark: SparkSession, folder: str) -> DataFrame:
-    return content.content_similar(movie_records(spark, folder), tags(spark, folder).rows, 10)
+    return content.content_similar(plain_records(spark, folder), tags(spark, folder).rows, 10)
 
 
 def content_user_recs_query(spark: SparkSession, folder: str) -> DataFrame:

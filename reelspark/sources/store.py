@@ -45,6 +45,13 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results that several steps use."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class TableStore:
     """Named tables with versioned, atomically committed replacement."""
 
@@ -147,6 +154,17 @@ class TableStore:
         self._commit_all(staged)
         return {entry[0]: entry[3] for entry in staged}
 
+    def export(self, table: str, df: DataFrame, fmt: str, options: dict[str, str] | None = None) -> str:
+        """Write ``df`` in any format Spark can write and return the new copy's folder.
+
+        The copy replaces the one :meth:`paths` named before, once it is complete.
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table}/v={version}"
+        df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
+        self._commit_all([(table, version, path, None, None, "replace")])
+        return path
+
     def stage(self, table: str, df: DataFrame, op: str = "replace") -> tuple[DataFrame, tuple]:
         """Write ``df`` as an uncommitted version; return it read back and its manifest entry.
 
