@@ -14,18 +14,29 @@ words within Levenshtein distance 1 always share a *key*:
 
 Terms and vocabulary words are joined on these keys and every candidate
 pair is confirmed with Spark's exact ``levenshtein``, so the result is exact.
+
+A common word matches a large part of the catalog for every query that holds
+it. Scores are therefore summed in arrays, for a group of queries and a block of
+movies at a time, and only each query's best movies of a block leave the task.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import words
 from reelspark.operators.ranking import top_k
+from reelspark.sources.store import written
 
 SHORT = 32
 HALF = 15
+BLOCK_MOVIES = 16_384
+GROUP_QUERIES = 4_096
 SEARCH_FIELDS = ["name", "descri", "genres", "tags"]
 
 
@@ -67,15 +78,48 @@ def close_words(terms: DataFrame, vocabulary: DataFrame, max_edits: int = 1) ->
     return scored.where(F.col("d") <= max_edits)
 
 
-def fuzzy_search(queries: DataFrame, postings: DataFrame, k: int = 10, max_edits: int = 1) -> DataFrame:
+def _best_of_block(k: int):
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        out: list[tuple[int, int, float]] = []
+        if len(asked) and len(held):
+            terms = pa.chunked_array([*asked["term"].chunks, *held["match"].chunks]).combine_chunks().dictionary_encode()
+            codes = terms.indices.to_numpy()
+            wanted, terms_held = codes[: len(asked)], codes[len(asked) :]
+            order = np.argsort(terms_held, kind="stable")
+            mids, places = np.unique(held["mid"].to_numpy()[order], return_inverse=True)
+            points = 1.0 / (1.0 + held["d"].to_numpy()[order])
+            low, high = (np.searchsorted(terms_held[order], wanted, side) for side in ("left", "right"))
+            query_ids, owner = np.unique(asked["query_id"].to_numpy(), return_inverse=True)
+            by_query = np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner))[:-1])
+            for query_id, rows in zip(query_ids.tolist(), by_query, strict=True):
+                scores = np.zeros(len(mids))
+                for row in rows:
+                    scores[places[low[row] : high[row]]] += points[low[row] : high[row]]
+                best = np.argsort(-scores, kind="stable")[:k]
+                out += [(query_id, int(mids[at]), float(scores[at])) for at in best if scores[at] > 0]
+        columns = zip(*out) if out else ([], [], [])
+        types = (pa.int64(), pa.int32(), pa.float64())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["query_id", "mid", "score"])
+
+    return score
+
+
+def fuzzy_search(
+    queries: DataFrame, postings: DataFrame, k: int = 10, max_edits: int = 1, block_movies: int = BLOCK_MOVIES
+) -> DataFrame:
     """``(query_id, rank, mid, score)``: movies by the sum over terms of ``1 / (1 + d)``."""
+    postings = written(postings.select("word", "mid"), "search-words")
     terms = query_terms(queries)
-    matches = close_words(terms, postings, max_edits)
-    per_movie = matches.join(postings.select("word", "mid"), "word").groupBy("term", "mid").agg(
-        F.min("d").alias("d")
-    )
-    scored = terms.join(per_movie, "term").groupBy("query_id", "mid").agg(
-        F.sum(F.lit(1.0) / (F.lit(1.0) + F.col("d"))).alias("score")
-    )
-    ranked = top_k(scored.where(F.col("score") > 0), ["query_id"], [F.desc("score"), F.asc("mid")], k)
+    per_movie = close_words(terms, postings, max_edits).join(postings, "word").groupBy("term", "mid").agg(
+        F.min("d").alias("d"))
+    blocks = math.ceil(postings.agg(F.count_distinct("mid")).first()[0] / block_movies) or 1
+    groups = math.ceil(queries.count() / GROUP_QUERIES) or 1
+    part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = terms.select(F.col("query_id").cast("long").alias("query_id"), "term")
+    asked = asked.withColumn("part", part("query_id", groups)).withColumn("block", every(blocks))
+    held = per_movie.select(F.col("term").alias("match"), "mid", "d").withColumn("block", part("mid", blocks)).withColumn("part", every(groups))
+    best = asked.groupBy("part", "block").cogroup(held.groupBy("part", "block")).applyInArrow(
+        _best_of_block(k), "query_id BIGINT, mid INT, score DOUBLE")
+    ranked = top_k(best, ["query_id"], [F.desc("score"), F.asc("mid")], k)
     return ranked.select("query_id", "rank", "mid", "score")

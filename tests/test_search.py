@@ -42,6 +42,17 @@ def test_close_words_finds_every_single_edit(spark):
     assert got == want
 
 
+def test_common_word_and_blocks_of_movies(spark):
+    """Every movie holds one of the words; the best ten are the same however the movies are split."""
+    postings = spark.createDataFrame(
+        [("the", mid) for mid in range(1, 301)] + [("matrix", 250), ("matrx", 120), ("thy", 7)], "word STRING, mid INT")
+    queries = spark.createDataFrame([(1, "The MATRIX"), (2, "the"), (3, None), (4, "zzz")], "query_id LONG, query STRING")
+    for block_movies in (50, 1000):
+        got = sorted(map(tuple, search.fuzzy_search(queries, postings, block_movies=block_movies).collect()))
+        first = [(1, 1, 250, 2.0), (1, 2, 120, 1.5)] + [(1, rank, rank - 2, 1.0) for rank in range(3, 11)]
+        assert got == first + [(2, rank, rank, 1.0) for rank in range(1, 11)]
+
+
 def test_words_map_letters_one_to_one(spark):
     text = spark.createDataFrame([("İSTANBUL ΟΔΟΣ x² 7½ Ⅷ",)], "t string")
     assert text.select(words("t")).first()[0] == ["istanbul", "οδοσ", "x", "7"]
