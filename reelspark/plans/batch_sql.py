@@ -112,6 +112,9 @@ TAG_ROLLUP_SQL = f"WITH {_LOADED}, {_ROLLUP} SELECT mid, tags FROM rollup"
 MOVIES_WITH_TAGS_SQL = f"""WITH {_LOADED}, {_ROLLUP}
 SELECT m.* EXCLUDE (line_id), r.tags FROM movies m LEFT JOIN rollup r USING (mid)"""
 
+EXPORT_CATALOG_SQL = f"""SELECT f.format, m.*
+FROM ({MOVIES_WITH_TAGS_SQL}) m, (VALUES ('csv'), ('json'), ('orc')) f(format)"""
+
 PUBLISH_SEARCH_DOCS_SQL = f"WITH {_LOADED}, {_ROLLUP}, {_RECORDS} SELECT * EXCLUDE (line_id) FROM records"
 
 ORPHAN_RATINGS_SQL = f"""WITH {_LOADED}

@@ -9,14 +9,17 @@ checkpoint folder and return what was stored, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalog, model, stats
 from reelspark.plans import batch
 from reelspark.sources import lines
-from reelspark.sources.store import TableStore, shared_folder
+from reelspark.sources.store import TableStore, shared_folder, written
 from reelspark.sources.tables import read_table
+from reelspark.sources.textfiles import read_text_lines
 
 MOVIE_TYPES = {"mid": "int", **{c: "string" for c in lines.MOVIE_TEXT_COLUMNS}}
 RATING_TYPES = {"uid": "int", "mid": "int", "score": "double", "timestamp": "int"}
@@ -25,6 +28,16 @@ TAG_TYPES = {"uid": "int", "mid": "int", "tag": "string", "timestamp": "int"}
 RATINGS_PER_BLOCK = 4_000_000
 NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
+# Loaded fields are trimmed of control characters, so none equals the mark for null.
+EXPORT_FORMATS = {
+    "csv": {
+        "quoteAll": "true", "escape": '"', "nullValue": "\x01", "multiLine": "true", "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {},
+    "orc": {},
+}
+
 KEYED_COPIES = [("movies", "mid"), ("ratings", "uid"), ("ratings", "mid"), ("tags", "uid"), ("tags", "mid")]
 
 
@@ -64,6 +77,42 @@ def store_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     return counts_frame(spark, store_tables(spark, folder, new_store(spark)))
 
 
+def load_text_files(spark: SparkSession, paths: dict[str, str], store: TableStore) -> DataFrame:
+    """Load the text files named under ``movies``, ``ratings`` and ``tags`` into the store.
+
+    The accepted rows replace the three typed tables and the rejected lines, with
+    their reasons, the ``quarantine`` table, all as one version. Returns every line:
+    ``(source, line_no, line, accepted)``.
+    """
+    loaders = {"movies": lines.load_movies, "ratings": lines.load_ratings, "tags": lines.load_tags}
+    loaded = {source: load(read_text_lines(spark, paths[source])) for source, load in loaders.items()}
+    store.write_many({source: part.rows for source, part in loaded.items()} | {
+        "quarantine": lines.quarantine_lines(**loaded)})
+    found = [
+        part.parsed.select(F.lit(source).alias("source"), F.col("line_id").alias("line_no"), "line",
+                           F.col("reason").isNull().alias("accepted"))
+        for source, part in loaded.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def export_copies(df: DataFrame, formats: dict[str, dict[str, str]], store: TableStore) -> DataFrame:
+    """Export ``df`` once per format and return the copies read back, named in a ``format`` column.
+
+    ``formats`` maps each Spark data source to its options.
+    """
+    copies = []
+    for name, options in formats.items():
+        path = store.export(name, df, name, options)
+        copy = df.sparkSession.read.format(name).options(**options).schema(df.schema).load(path)
+        copies.append(copy.select(F.lit(name).alias("format"), *df.columns))
+    return reduce(DataFrame.unionByName, copies)
+
+
+def export_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
+    return export_copies(written(batch.movies_with_tags_query(spark, folder), "catalog"), EXPORT_FORMATS, new_store(spark))
+
+
 def scan_ratings(store: TableStore) -> DataFrame:
     return require_columns(store.read("ratings"), RATING_TYPES, "rating")
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from reelspark.plans import jobs
+from reelspark.plans import batch_sql, jobs
 from reelspark.sources import lines
 from reelspark.sources.textfiles import read_text_lines
+from tests.conftest import assert_same_rows, duck
 
 
 def test_lines_count_in_file_order_over_many_splits(spark, tmp_path):
@@ -34,3 +35,27 @@ def test_export_replaces_the_earlier_copy(spark):
             store.export(fmt, spark.createDataFrame(rows, "mid INT, name STRING"), fmt)
         copy = spark.read.format(fmt).schema("mid INT, name STRING").load(store.paths(fmt))
         assert sorted(map(tuple, copy.collect())) == rows
+
+
+def test_exported_catalog_reads_back_unchanged(spark, small):
+    assert_same_rows(jobs.export_catalog_query(spark, small), duck(small), batch_sql.EXPORT_CATALOG_SQL)
+
+
+def test_csv_copy_keeps_every_text(spark):
+    texts = [None, "", " a ", 'a"b', "a,b", "\\", "x\ny", "x\r\ny", "#é中", "null", '""', "x" * 50_000]
+    rows = list(enumerate(texts))
+    copies = jobs.export_copies(spark.createDataFrame(rows, "n INT, t STRING"), jobs.EXPORT_FORMATS, jobs.new_store(spark))
+    assert {(r.format, r.n): r.t for r in copies.collect()} == {(f, n): t for f in jobs.EXPORT_FORMATS for n, t in rows}
+
+
+def test_text_files_become_tables(spark, tmp_path):
+    texts = {"movies": "7^A^b^c^d^e^f^g^h^i^\nbad\n", "ratings": "1,7,4.5,9\n\n1,7,x,9\n", "tags": "1,7,fun,9\r\n"}
+    for source, text in texts.items():
+        (tmp_path / source).write_bytes(text.encode())
+    store = jobs.new_store(spark)
+    found = jobs.load_text_files(spark, {source: str(tmp_path / source) for source in texts}, store)
+    assert sorted((r.source, r.line_no, r.accepted) for r in found.collect()) == [
+        ("movies", 1, True), ("movies", 2, False),
+        ("ratings", 1, True), ("ratings", 2, False), ("ratings", 3, False), ("tags", 1, True)]
+    assert [tuple(r) for r in store.read("tags").collect()] == [(1, 7, "fun", 9)]
+    assert sorted(r.reason for r in store.read("quarantine").collect()) == ["bad score", "blank line", "too few fields"]
