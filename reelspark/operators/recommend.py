@@ -30,6 +30,7 @@ from reelspark.operators.ranking import REC_SCHEMA, flatten_lists, nest_ranked,
 
 DEFAULT_BLOCK_ROWS = 2048
 NEAR_TIE = 1e-12
+SCORE_TIE = 1e-9
 
 CANDIDATE_SCHEMA = "qid BIGINT, iid BIGINT, score DOUBLE"
 
@@ -77,7 +78,7 @@ def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int, tie: float = 0.0) -
     return np.nonzero(keep)
 
 
-def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool, tie: float):
+def _kernel(k: int, cosine: bool, exclude_self: bool, above: float, tie: float):
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             q_col, i_col, s_col = batch.column("q"), batch.column("i"), batch.column("seen")
@@ -91,9 +92,7 @@ def _kernel(k: int, cosine: bool, exclude_self: bool, positive_only: bool, tie:
                     qn = np.sqrt(np.einsum("ij,ij->i", q, q))
                     inn = np.sqrt(np.einsum("ij,ij->i", items, items))
                     scores = scores / qn[:, None] / inn[None, :]
-                valid = np.isfinite(scores)
-                if positive_only:
-                    valid &= scores > 0
+                valid = np.isfinite(scores) & (scores > above)
                 if exclude_self:
                     valid &= q_ids[:, None] != i_ids[None, :]
                 seen = s_col[row]
@@ -123,7 +122,7 @@ def blocked_candidates(
     item_key: str = "mid",
     cosine: bool = False,
     exclude_self: bool = False,
-    positive_only: bool = True,
+    above: float = 0.0,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     most_rows: tuple[int, int] | None = None,
@@ -135,7 +134,8 @@ def blocked_candidates(
     ``exclude_pairs`` (``query_key``, ``item_key``) lists pairs never to score.
     ``most_rows`` bounds the rows of both sides where counting them is expensive.
     Every query keeps its best items per item block, at most ``2 * k``, so a final
-    ``top_k`` is exact. Scores within ``tie`` of each other count as equal.
+    ``top_k`` is exact. Only scores larger than ``above`` count, and scores within
+    ``tie`` of each other count as equal.
     """
     n_queries, n_items = most_rows or (queries.count(), items.count())
     qb, ib = _n_blocks(n_queries, block_rows), _n_blocks(n_items, block_rows)
@@ -144,7 +144,7 @@ def blocked_candidates(
         return df.groupBy(_block_of(key, n).alias(f"{name}block")).agg(
             F.sort_array(F.collect_list(F.struct(
                 F.col(key).cast("long").alias("id"),
-                F.col("features").cast("array<float>").alias("features"),
+                "features",
             ))).alias(name)
         )
 
@@ -168,7 +168,7 @@ def blocked_candidates(
             "seen", F.lit(None).cast("array<struct<qid:bigint,iid:bigint>>")
         )
     return pairs.select("q", "i", "seen").mapInArrow(
-        _kernel(k, cosine, exclude_self, positive_only, tie), CANDIDATE_SCHEMA
+        _kernel(k, cosine, exclude_self, above, tie), CANDIDATE_SCHEMA
     )
 
 
@@ -184,9 +184,10 @@ def top_k_scores(
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     most_rows: tuple[int, int] | None = None,
+    above: float = 0.0,
     tie: float = 0.0,
 ) -> DataFrame:
-    """Exact ``k`` best positive scores per query: ``(query_key, rank, item_key, score)``.
+    """Exact ``k`` best scores larger than ``above`` per query: ``(query_key, rank, item_key, score)``.
 
     Order is score descending, then item id ascending; ranks start at 1. Scores
     within ``tie`` of each other rank by item id.
@@ -194,7 +195,7 @@ def top_k_scores(
     cands = blocked_candidates(
         queries, items, k, query_key=query_key, item_key=item_key, cosine=cosine,
         exclude_self=exclude_self, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
-        tie=tie,
+        above=above, tie=tie,
     )
     if tie:
         ranked = top_k_near_ties(cands, "qid", "score", "iid", k, tie)

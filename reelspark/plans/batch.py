@@ -2,7 +2,7 @@
 
 ``folder`` holds the input tables as Parquet (``movie_lines``, ``rating_lines``,
 ``tag_lines``, ``user_vectors``, ``movie_vectors``, ``stored_recs``,
-``search_queries``). The functions parse the raw lines with the loaders and
+``search_queries``, ``rating_feed``). The functions parse the raw lines with the loaders and
 compose the operators; they return lazy DataFrames, so Spark plans each query
 as a whole and prunes columns and pushes filters down to the scans.
 """
@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import catalog, content, recommend, search, similar, stats
+from reelspark.operators import catalog, content, evaluate, foldin, overlap, recommend, search, similar, stats
+from reelspark.operators.model import REG_PARAM
+from reelspark.operators.ranking import nest_ranked
 from reelspark.sources import lines
+from reelspark.sources.store import written
 from reelspark.sources.tables import read_table
+from reelspark.streaming import feed
 
 
 def movies(spark: SparkSession, folder: str) -> lines.Loaded:
@@ -35,6 +39,11 @@ def ratings_with_line(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("line_id", *lines.RATING_COLUMNS)
 
 
+def feed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """``(uid, mid, score)`` of every distinct valid event in the feed so far."""
+    return feed.first_events(feed.check_messages(read_table(spark, folder, "rating_feed"))).select("uid", "mid", "score")
+
+
 def movie_records(spark: SparkSession, folder: str) -> DataFrame:
     """One enriched record per catalog ``mid`` (the search document of the movie)."""
     enriched = catalog.movies_with_tags(
@@ -269,3 +278,42 @@ def hybrid_recs_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_pairs(read_table(spark, folder, "movie_vectors"), 0.8)
+
+
+def content_similar_bounded_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Content neighbors with every shared token counting, however common."""
+    return content.content_similar(
+        plain_records(spark, folder), tags(spark, folder).rows, 10, max_share=1.0, tie=recommend.SCORE_TIE)
+
+
+def also_rated_query(spark: SparkSession, folder: str) -> DataFrame:
+    mids = catalog.catalog_ids(movies(spark, folder).rows)
+    return overlap.also_rated(ratings(spark, folder).rows.join(mids, "mid", "left_semi"), 10)
+
+
+def new_user_recs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten movies for every rating user without a stored vector, from a vector solved on the spot."""
+    vectors = read_table(spark, folder, "movie_vectors")
+    rated = ratings(spark, folder).rows.select("uid", "mid", "score").unionByName(feed_ratings(spark, folder))
+    unknown = rated.join(read_table(spark, folder, "user_vectors").select("uid"), "uid", "left_anti")
+    users = written(foldin.fold_in_users(unknown, vectors, REG_PARAM), "new-users")
+    items = recommend.catalog_vectors(vectors, catalog.catalog_ids(movies(spark, folder).rows))
+    return nest_ranked(recommend.top_k_scores(
+        users, items, 10, most_rows=(users.count(), vectors.count()), above=recommend.SCORE_TIE, tie=recommend.SCORE_TIE,
+    ).withColumn("uid", F.col("uid").cast("int")))
+
+
+def compare_recommenders_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Four recommenders judged by the movies that users rated for the first time in the feed."""
+    rated = written(ratings(spark, folder).rows.select("uid", "mid"), "rated")
+    mids = catalog.catalog_ids(movies(spark, folder).rows).distinct()
+    truth = written(evaluate.later_ratings(feed_ratings(spark, folder), rated, mids), "later-ratings")
+    users = truth.select("uid").distinct()
+    made = {
+        "model": recs_exclude_seen_query, "item": item_based_recs_query, "content": content_user_recs_query,
+    }
+    lists = {
+        method: evaluate.ranked_rows(query(spark, folder).join(users, "uid", "left_semi")) for method, query in made.items()
+    }
+    lists["popular"] = evaluate.popular_unseen(users, rated, evaluate.popularity_ranks(rated, mids))
+    return evaluate.judge_lists(lists, truth)

@@ -294,6 +294,25 @@ shared AS (
 
 CONTENT_SIMILAR_SQL = f"WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_CONTENT} SELECT * FROM content"
 
+# The same neighbours with no token too common to count; near-equal similarities rank by neighbour.
+CONTENT_SIMILAR_BOUNDED_SQL = CONTENT_SIMILAR_SQL.replace("0.05 * n.n", "n.n").replace(
+    "least(s / (na.norm * nb.norm), 1.0) DESC", "round(s / (na.norm * nb.norm), 9) DESC")
+
+# Common raters of every two catalog movies over the root of the product of their raters.
+ALSO_RATED_SQL = f"""WITH {_LOADED}, pairs AS (
+  SELECT DISTINCT uid, mid FROM ratings WHERE mid IN (SELECT mid FROM movies)
+), sizes AS (SELECT mid, count(*) AS n FROM pairs GROUP BY mid),
+both_rated AS (
+  SELECT a.mid, b.mid AS neighbor, count(*) AS n_both
+  FROM pairs a JOIN pairs b ON a.uid = b.uid AND a.mid <> b.mid GROUP BY ALL
+), sims AS (
+  SELECT p.*, n_both / sqrt(CAST(x.n AS DOUBLE) * y.n) AS sim
+  FROM both_rated p JOIN sizes x ON x.mid = p.mid JOIN sizes y ON y.mid = p.neighbor
+)
+SELECT mid, rank, neighbor, n_both, sim FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY mid ORDER BY round(sim, 11) DESC, neighbor) AS INTEGER) AS rank
+  FROM sims) WHERE rank <= 10"""
+
 # Latest rating per pair, similarity-weighted mean over rated neighbours, ten unrated movies per user.
 _CONTENT_RECS = """latest AS (
   SELECT uid, mid, arg_max(score, (timestamp, line_id)) AS r FROM ratings GROUP BY uid, mid

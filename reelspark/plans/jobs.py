@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import catalog, model, stats
+from reelspark.operators import catalog, model, recommend, stats
+from reelspark.operators.ranking import REC_SCHEMA, nest_ranked
 from reelspark.plans import batch
 from reelspark.sources import lines
 from reelspark.sources.store import TableStore, shared_folder, written
@@ -26,6 +28,10 @@ RATING_TYPES = {"uid": "int", "mid": "int", "score": "double", "timestamp": "int
 TAG_TYPES = {"uid": "int", "mid": "int", "tag": "string", "timestamp": "int"}
 
 RATINGS_PER_BLOCK = 4_000_000
+
+# Ranks and regularizations that the tuning job compares.
+TUNED = [(rank, reg_param) for rank in (10, 50) for reg_param in (0.01, 0.1, 1.0)]
+
 NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 # Loaded fields are trimmed of control characters, so none equals the mark for null.
@@ -256,7 +262,62 @@ def als_train_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_holdout_rmse_query(spark: SparkSession, folder: str) -> DataFrame:
-    return model.holdout_rmse(catalog.rating_triples(batch.ratings(spark, folder).rows))
+    triples = catalog.rating_triples(batch.ratings(spark, folder).rows)
+    return model.holdout_rmse(triples, blocks=als_blocks(read_table(spark, folder, "rating_lines")))
+
+
+def store_vectors(store: TableStore, fitted: ALSModel) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """Stage a model's ``user_vectors`` and ``movie_vectors``: both read back, and their entries to commit."""
+    users, user_entry = store.stage("user_vectors", fitted.userFactors.select(F.col("id").alias("uid"), "features"))
+    movies, movie_entry = store.stage("movie_vectors", fitted.itemFactors.select(F.col("id").alias("mid"), "features"))
+    return users, movies, [user_entry, movie_entry]
+
+
+def tune_als(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Compare the settings of ``TUNED`` by holdout error and store the winner's vectors, trained on all ratings.
+
+    If no held-out rating can be scored, nothing wins and nothing is stored.
+    """
+    triples = written(catalog.rating_triples(batch.ratings(spark, folder).rows), "triples")
+    blocks = als_blocks(triples)
+    found = model.compare_settings(triples, TUNED, blocks=blocks)
+    for best in (s for s in found if s["best"]):
+        fitted = model.als_fit(triples, rank=best["rank"], reg_param=best["regularization"], blocks=blocks)
+        store.commit(store_vectors(store, fitted)[2])
+    return spark.createDataFrame(
+        [tuple(s.values()) for s in found],
+        "rank INT, regularization DOUBLE, n_scored BIGINT, rmse DOUBLE, best BOOLEAN")
+
+
+def tune_als_query(spark: SparkSession, folder: str) -> DataFrame:
+    return tune_als(spark, folder, new_store(spark))
+
+
+def refresh_recommender(spark: SparkSession, folder: str, store: TableStore, k: int = 10) -> DataFrame:
+    """Train on filed and streamed ratings, then replace vectors, movie neighbors and user lists together.
+
+    The four tables become visible in one commit, so a failed run leaves the old ones.
+    Returns one row per user and movie: ``(kind, id, features, recs)``.
+    """
+    filed = catalog.rating_triples(batch.ratings(spark, folder).rows)
+    triples = written(filed.unionByName(batch.feed_ratings(spark, folder)), "triples")
+    users, movies, entries = store_vectors(store, model.als_fit(triples, blocks=als_blocks(triples)))
+    neighbors, neighbor_entry = store.stage("movie_neighbors", recommend.item_neighbors(movies))
+    items = recommend.catalog_vectors(movies, catalog.catalog_ids(batch.movies(spark, folder).rows))
+    lists, list_entry = store.stage("user_recs", recommend.recommend_lists(users, items, k))
+    store.commit([*entries, neighbor_entry, list_entry])
+
+    def with_lists(kind: str, vectors: DataFrame, key: str, recs: DataFrame) -> DataFrame:
+        return vectors.join(recs, key, "left").select(
+            F.lit(kind).alias("kind"), F.col(key).alias("id"), "features",
+            F.coalesce("recs", F.array().cast(REC_SCHEMA)).alias("recs"))
+
+    near = nest_ranked(neighbors, "mid", item_col="neighbor", score_col="sim")
+    return with_lists("user", users, "uid", lists).unionByName(with_lists("movie", movies, "mid", near))
+
+
+def refresh_recommender_query(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_recommender(spark, folder, new_store(spark))
 
 
 def recommend_users(spark: SparkSession, folder: str, store: TableStore, k: int = 10) -> DataFrame:
