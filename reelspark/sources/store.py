@@ -7,7 +7,9 @@ append-only Parquet table). Readers resolve a table through the manifest, so
 they see the previous complete version until the new one is committed, and a
 failed or half-written version is simply never referenced. Streams append a
 ``batch_id`` to each commit, so a replayed micro-batch can be recognised and
-skipped.
+skipped. They write changes only: an appended part adds rows, an upserted part
+replaces the rows that share its keys when the table is read. Tables with many
+parts are rewritten as one from time to time (:meth:`TableStore.compact`).
 
 All reads and writes go through the DataFrame API, so the store works on any
 Hadoop-compatible file system a cluster shares (HDFS, object stores).
@@ -15,11 +17,12 @@ Hadoop-compatible file system a cluster shares (HDFS, object stores).
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -28,6 +31,11 @@ MANIFEST_SCHEMA = (
     "committed_at TIMESTAMP, batch_id BIGINT, op STRING"
 )
 
+# Parts that a table may have before it is rewritten as one.
+MAX_PARTS = 64
+
+UPSERT = "upsert "
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's ``spark.checkpoint.dir`` for one run.
@@ -68,25 +76,17 @@ class TableStore:
                 raise
             return None
 
-    def _latest(self, table: str) -> dict | None:
-        parts = self._parts(table)
-        return parts[0] if parts else None
-
     def _parts(self, table: str) -> list[dict]:
-        """The last full version of ``table`` followed by the appends committed after it."""
+        """The last full version of ``table`` followed by the parts committed after it."""
         manifest = self._manifest()
         if manifest is None:
             return []
-        rows = [
-            r.asDict()
-            for r in manifest.where(F.col("table") == table)
-            .orderBy(F.desc("committed_at"), F.desc("version"))
-            .collect()
-        ]
-        for i, row in enumerate(rows):
-            if row["op"] == "replace":
-                return [row, *reversed(rows[:i])]
-        return []
+        order = F.struct("committed_at", "version")
+        mine = manifest.where(F.col("table") == table)
+        last = mine.where(F.col("op") == "replace").agg(F.max(order).alias("last"))
+        if last.first()["last"] is None:
+            return []
+        return [r.asDict() for r in mine.join(last, order >= F.col("last")).orderBy("committed_at", "version").collect()]
 
     def last_batch(self, table: str) -> int | None:
         """Largest stream batch id committed for ``table``, or None."""
@@ -97,7 +97,7 @@ class TableStore:
         return row[0]
 
     def exists(self, table: str) -> bool:
-        return self._latest(table) is not None
+        return bool(self._parts(table))
 
     def paths(self, table: str) -> list[str]:
         parts = self._parts(table)
@@ -106,8 +106,25 @@ class TableStore:
         return [p["path"] for p in parts]
 
     def read(self, table: str) -> DataFrame:
-        """The last committed version of ``table``, with the appends made since."""
-        return self.spark.read.parquet(*self.paths(table))
+        """The last committed version of ``table``, with the changes made since."""
+        parts = self._parts(table)
+        if not parts:
+            raise KeyError(f"table {table!r} has no committed version in {self.root}")
+        rows = self.spark.read.parquet(*[p["path"] for p in parts])
+        if not parts[-1]["op"].startswith(UPSERT):
+            return rows
+        key = parts[-1]["op"].removeprefix(UPSERT)
+        place = F.create_map(*[F.lit(x) for i, p in enumerate(parts) for x in (p["version"], i)])
+        version = F.regexp_extract("_metadata.file_path", f"/{re.escape(table)}/v(?:=|%3D)([^/]+)/", 1)
+        placed = rows.select("*", place[version].alias("_part"))
+        newest = placed.withColumn("_newest", F.max("_part").over(Window.partitionBy(key)))
+        return newest.where(F.col("_part") == F.col("_newest")).drop("_part", "_newest")
+
+    def compact(self, tables: Sequence[str], max_parts: int = MAX_PARTS) -> None:
+        """Rewrite those of ``tables`` that have more than ``max_parts`` parts; their rows stay the same."""
+        crowded = [table for table in tables if len(self._parts(table)) > max_parts]
+        if crowded:
+            self.commit([self.stage(table, self.read(table))[1] for table in crowded])
 
     def write(
         self,
@@ -168,6 +185,8 @@ class TableStore:
     def stage(self, table: str, df: DataFrame, op: str = "replace") -> tuple[DataFrame, tuple]:
         """Write ``df`` as an uncommitted version; return it read back and its manifest entry.
 
+        ``op`` says what the version does to the table: ``replace`` it, ``append`` to it, or
+        ``upsert <key>``, which replaces all rows whose ``key`` the version holds.
         Staged data is invisible to readers of ``table`` until :meth:`commit`.
         Reading the staged copy lets later steps of the same job reuse it
         without recomputing its lineage.

@@ -8,13 +8,14 @@ atomic commit tagged with the batch id:
   from its smallest ``seq``;
 * ``quarantine`` and ``late_events`` (append): invalid messages and events
   arriving more than a day late;
-* ``recent`` (state): each user's twenty most recent movies, rewritten only
-  for users touched by the batch;
-* ``history``: the file ratings merged with the events, latest per pair;
+* ``recent`` (state): each user's twenty most recent movies;
+* ``history``: the file ratings and the events; its reader keeps the latest per pair;
 * ``recs``: the store of recommendation lists; touched users get a list
   recomputed from their recent movies and the stored item neighbours;
-* ``hourly`` and ``popular``: the feed counts, recomputed only for the hours and
-  movies that the batch touches.
+* ``hourly`` and ``popular``: the feed counts.
+
+A batch writes only what it changes: the rows of the users, hours and movies
+that its new events touch.
 
 Events and rejected messages that the store already holds are left out, so a
 repeated batch or a replay of the whole feed, however it is cut, changes
@@ -47,6 +48,9 @@ LATE_SCHEMA = (
     "arrived TIMESTAMP, lag_seconds BIGINT"
 )
 
+# Tables that every batch adds a part to.
+CHANGED = ["events", "quarantine", "late_events", "recent", "history", "recs", "hourly", "popular"]
+
 
 class RealtimeRecommender:
     """Applies feed micro-batches to the store; see the module docstring."""
@@ -86,6 +90,7 @@ class RealtimeRecommender:
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         store = self.store
+        store.compact(CHANGED)
         checked = feed.check_messages(messages)
         old_events = store.read("events")
         fresh = feed.first_events(checked).join(old_events.select("event_id"), "event_id", "left_anti")
@@ -94,25 +99,21 @@ class RealtimeRecommender:
         events = old_events.unionByName(fresh)
         touched = fresh.select("uid").distinct()
 
-        old_recent = store.read("recent")
         pairs = feed.latest_per_pair(
-            old_recent.join(touched, "uid", "left_semi").select("uid", "mid", "score", "ts", "event_id")
+            store.read("recent").join(touched, "uid", "left_semi").select("uid", "mid", "score", "ts", "event_id")
             .unionByName(fresh.select("uid", "mid", "score", "ts", "event_id"))
         )
-        touched_recent = top_k(pairs, ["uid"], [F.desc("ts"), F.desc("event_id")], self.n_recent)
-        touched_recent = touched_recent.select("uid", "rank", "mid", "score", "ts", "event_id")
-        recent = old_recent.join(touched, "uid", "left_anti").unionByName(touched_recent)
-
-        history = feed.upsert_history(
-            store.read("history").unionByName(feed.history_candidates_from_feed(fresh))
-        )
+        recent = top_k(pairs, ["uid"], [F.desc("ts"), F.desc("event_id")], self.n_recent)
+        recent, recent_entry = store.stage(
+            "recent", recent.select("uid", "rank", "mid", "score", "ts", "event_id"), "upsert uid")
+        staged.append(recent_entry)
 
         seen = (
             store.read("file_ratings").join(touched, "uid", "left_semi")
             .unionByName(events.join(touched, "uid", "left_semi").select("uid", "mid"))
         )
         lists = neighbor_recs(
-            store.read("neighbors"), touched_recent.select("uid", "mid", "score"),
+            store.read("neighbors"), recent.select("uid", "mid", "score"),
             seen, store.read("catalog"), self.k,
         )
         lists = touched.join(lists, "uid", "left").select(
@@ -120,17 +121,13 @@ class RealtimeRecommender:
             F.coalesce("recs", F.array().cast(REC_SCHEMA)).alias("recs"),
             F.current_timestamp().alias("written_at"),
         )
-        recs = store.read("recs").join(lists.select("uid"), "uid", "left_anti").unionByName(lists)
-
         bad = feed.bad_messages(checked).join(store.read("quarantine").select("seq"), "seq", "left_anti").select(
             "seq", "arrived", "payload", "reason")
-        recent, entry = store.stage("recent", recent)
-        staged.append(entry)
         for table, df, op in [
-            ("history", history, "replace"),
-            ("recs", recs, "replace"),
-            ("hourly", recounted(store.read("hourly"), events, fresh, feed.hourly_counts, "hour"), "replace"),
-            ("popular", recounted(store.read("popular"), events, fresh, feed.popular_counts, "mid"), "replace"),
+            ("history", feed.history_candidates_from_feed(fresh), "append"),
+            ("recs", lists, "upsert uid"),
+            ("hourly", recounted(events, fresh, feed.hourly_counts, "hour"), "upsert hour"),
+            ("popular", recounted(events, fresh, feed.popular_counts, "mid"), "upsert mid"),
             ("quarantine", bad, "append"),
             ("late_events", feed.late_events(fresh), "append"),
         ]:
@@ -138,15 +135,11 @@ class RealtimeRecommender:
         store.commit(staged, batch_id)
 
 
-def recounted(
-    counts: DataFrame, events: DataFrame, fresh: DataFrame, count: Callable[[DataFrame], DataFrame], key: str,
-) -> DataFrame:
-    """The counts with the rows of every key that ``fresh`` events touch counted anew."""
+def recounted(events: DataFrame, fresh: DataFrame, count: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """The counts of every key that ``fresh`` events touch, over all ``events``."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
     keyed = lambda df: df if key in df.columns else df.withColumn(key, hour)
-    touched = keyed(fresh).select(key).distinct()
-    again = count(keyed(events).join(touched, key, "left_semi"))
-    return counts.join(touched, key, "left_anti").unionByName(again)
+    return count(keyed(events).join(keyed(fresh).select(key).distinct(), key, "left_semi"))
 
 
 def run_feed(

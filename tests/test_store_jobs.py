@@ -7,6 +7,7 @@ import pytest
 
 from reelspark.plans import batch, jobs
 from reelspark.sources.store import TableStore, shared_folder
+from reelspark.streaming import jobs as feed_jobs
 from tests.conftest import rows_of
 
 
@@ -68,3 +69,31 @@ def test_recommend_users_stores_the_model_of_its_lists(spark, data_root):
     for row in lists.limit(20).collect():
         for rec in row.recs:
             assert rec.score == pytest.approx(float(vectors["user", row.uid] @ vectors["movie", rec.mid]), abs=1e-4)
+
+
+def test_upserts_replace_rows_by_key_and_survive_compaction(spark):
+    store = jobs.new_store(spark)
+    frame = lambda rows: spark.createDataFrame(rows, "k INT, x INT")
+    store.write("t", frame([(1, 1), (1, 2), (2, 3), (3, 4)]))
+    store.commit([store.stage("t", frame([(1, 9)]), "upsert k")[1]], 0)
+    store.commit([store.stage("t", frame([(2, 7), (2, 8), (4, 5)]), "upsert k")[1]], 1)
+    store.commit([store.stage("t", frame([(1, 6)]), "upsert k")[1]], 2)
+    want = [(1, 6), (2, 7), (2, 8), (3, 4), (4, 5)]
+    assert sorted(map(tuple, store.read("t").collect())) == want
+    store.compact(["t"], max_parts=10)
+    assert len(store.paths("t")) == 4
+    store.compact(["t"], max_parts=3)
+    assert len(store.paths("t")) == 1
+    assert sorted(map(tuple, store.read("t").collect())) == want
+    assert store.last_batch("t") == 2
+
+
+def test_a_batch_writes_only_the_users_it_touches(spark, small):
+    store = feed_jobs.new_feed_store(spark)
+    job = feed_jobs.recommender(spark, small, store)
+    payload = '{"event_id": 1, "uid": 5, "mid": 296, "score": 4.0, "ts": 1780000000}'  # a made-up event
+    messages = spark.createDataFrame([(1, payload)], "seq LONG, payload STRING").selectExpr(
+        "seq", "timestamp_seconds(1780000001) AS arrived", "payload")
+    job.process(messages, 0)
+    for table in ("recent", "history", "recs", "hourly", "popular"):
+        assert spark.read.parquet(store.paths(table)[-1]).count() == 1, table
