@@ -78,7 +78,7 @@ def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int, tie: float = 0.0) -
     return np.nonzero(keep)
 
 
-def _kernel(k: int, cosine: bool, exclude_self: bool, above: float, tie: float):
+def _kernel(k: int, cosine: bool, among_themselves: bool, above: float, tie: float):
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             q_col, i_col, s_col = batch.column("q"), batch.column("i"), batch.column("seen")
@@ -93,7 +93,7 @@ def _kernel(k: int, cosine: bool, exclude_self: bool, above: float, tie: float):
                     inn = np.sqrt(np.einsum("ij,ij->i", items, items))
                     scores = scores / qn[:, None] / inn[None, :]
                 valid = np.isfinite(scores) & (scores > above)
-                if exclude_self:
+                if among_themselves:
                     valid &= q_ids[:, None] != i_ids[None, :]
                 seen = s_col[row]
                 if seen.is_valid and len(seen.values) > 0:
@@ -104,11 +104,15 @@ def _kernel(k: int, cosine: bool, exclude_self: bool, above: float, tie: float):
                     c = _positions(i_ids, sm)
                     hit = (r >= 0) & (c >= 0)
                     valid[r[hit], c[hit]] = False
-                r_idx, c_idx = row_top_k(scores, valid, k, tie)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_ids[r_idx]), pa.array(i_ids[c_idx]), pa.array(scores[r_idx, c_idx])],
-                    names=["qid", "iid", "score"],
-                )
+                sides = [(q_ids, i_ids, scores, valid)]
+                if batch.column("both_ways")[row].as_py():
+                    sides.append((i_ids, q_ids, scores.T, valid.T))
+                for ids, others, found, allowed in sides:
+                    r_idx, c_idx = row_top_k(found, allowed, k, tie)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[r_idx]), pa.array(others[c_idx]), pa.array(found[r_idx, c_idx])],
+                        names=["qid", "iid", "score"],
+                    )
 
     return score_blocks
 
@@ -121,7 +125,7 @@ def blocked_candidates(
     query_key: str = "uid",
     item_key: str = "mid",
     cosine: bool = False,
-    exclude_self: bool = False,
+    among_themselves: bool = False,
     above: float = 0.0,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -132,7 +136,8 @@ def blocked_candidates(
 
     ``queries`` and ``items`` hold one row per id with a ``features`` array;
     ``exclude_pairs`` (``query_key``, ``item_key``) lists pairs never to score.
-    ``most_rows`` bounds the rows of both sides where counting them is expensive.
+    ``among_themselves`` says that both sides are the same vectors: none is compared with
+    itself, and two blocks meet once for both directions. ``most_rows`` bounds the rows of both sides where counting them is expensive.
     Every query keeps its best items per item block, at most ``2 * k``, so a final
     ``top_k`` is exact. Only scores larger than ``above`` count, and scores within
     ``tie`` of each other count as equal.
@@ -154,6 +159,8 @@ def blocked_candidates(
     i_rows = pack(items, item_key, "i", ib).select(
         F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qblock"), "iblock", "i"
     )
+    if among_themselves:
+        q_rows, i_rows = q_rows.where("qblock <= iblock"), i_rows.where("qblock <= iblock")
     pairs = q_rows.join(i_rows, ["qblock", "iblock"])
     if exclude_pairs is not None:
         seen = exclude_pairs.select(
@@ -167,8 +174,9 @@ def blocked_candidates(
         pairs = pairs.withColumn(
             "seen", F.lit(None).cast("array<struct<qid:bigint,iid:bigint>>")
         )
-    return pairs.select("q", "i", "seen").mapInArrow(
-        _kernel(k, cosine, exclude_self, above, tie), CANDIDATE_SCHEMA
+    both_ways = (F.lit(among_themselves) & (F.col("qblock") < F.col("iblock"))).alias("both_ways")
+    return pairs.select("q", "i", "seen", both_ways).mapInArrow(
+        _kernel(k, cosine, among_themselves, above, tie), CANDIDATE_SCHEMA
     )
 
 
@@ -180,7 +188,7 @@ def top_k_scores(
     query_key: str = "uid",
     item_key: str = "mid",
     cosine: bool = False,
-    exclude_self: bool = False,
+    among_themselves: bool = False,
     exclude_pairs: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     most_rows: tuple[int, int] | None = None,
@@ -194,7 +202,7 @@ def top_k_scores(
     """
     cands = blocked_candidates(
         queries, items, k, query_key=query_key, item_key=item_key, cosine=cosine,
-        exclude_self=exclude_self, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
+        among_themselves=among_themselves, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
         above=above, tie=tie,
     )
     if tie:
@@ -266,7 +274,7 @@ def item_neighbors(movie_vectors: DataFrame, k: int = 20, block_rows: int = DEFA
     vectors = nonzero_vectors(movie_vectors).select("mid", "features")
     ranked = top_k_scores(
         vectors, vectors.withColumnRenamed("mid", "neighbor"), k, query_key="mid", item_key="neighbor", cosine=True,
-        exclude_self=True, block_rows=block_rows, tie=NEAR_TIE,
+        among_themselves=True, block_rows=block_rows, tie=NEAR_TIE,
     )
     return ranked.select(
         F.col("mid").cast("int").alias("mid"), "rank",

@@ -115,10 +115,12 @@ def fuzzy_search(
     blocks = math.ceil(postings.agg(F.count_distinct("mid")).first()[0] / block_movies) or 1
     groups = math.ceil(queries.count() / GROUP_QUERIES) or 1
     part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = terms.select(F.col("query_id").cast("long").alias("query_id"), "term")
-    asked = asked.withColumn("part", part("query_id", groups)).withColumn("block", every(blocks))
-    held = per_movie.select(F.col("term").alias("match"), "mid", "d").withColumn("block", part("mid", blocks)).withColumn("part", every(groups))
+    asked = terms.select(F.col("query_id").cast("long").alias("query_id"), "term", part("query_id", groups).alias("part"))
+    # A match goes only to the groups of queries that hold its term.
+    askers = asked.groupBy("term").agg(F.collect_set("part").alias("parts"))
+    held = per_movie.join(askers, "term").select(
+        F.col("term").alias("match"), "mid", "d", part("mid", blocks).alias("block"), F.explode("parts").alias("part"))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     best = asked.groupBy("part", "block").cogroup(held.groupBy("part", "block")).applyInArrow(
         _best_of_block(k), "query_id BIGINT, mid INT, score DOUBLE")
     ranked = top_k(best, ["query_id"], [F.desc("score"), F.asc("mid")], k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -47,15 +49,15 @@ def test_reciprocal_rank_fusion_by_hand(spark):
     assert 3 not in got
 
 
-def test_hybrid_recs_lists_are_fused_from_both(spark, small):
-    hybrid = batch.hybrid_recs_query(spark, small)
-    users = {r.uid for r in batch.nest_recs_query(spark, small).select("uid").collect()}
-    users |= {r.uid for r in batch.content_user_recs_query(spark, small).select("uid").collect()}
-    rows = hybrid.collect()
-    assert {r.uid for r in rows} == users
-    for r in rows:
-        scores = [e.score for e in r.recs]
-        assert len(scores) <= 10 and scores == sorted(scores, reverse=True)
+def test_hybrid_recs_fuse_both_lists(spark, small):
+    sums = defaultdict(lambda: defaultdict(float))
+    for query in (batch.nest_recs_query, batch.content_user_recs_query):
+        for r in query(spark, small).collect():
+            for rank, e in enumerate(r.recs, 1):
+                sums[r.uid][e.mid] += 1 / (60 + rank)
+    want = {uid: sorted((-score, mid) for mid, score in movies.items())[:10] for uid, movies in sums.items()}
+    got = {r.uid: [(-e.score, e.mid) for e in r.recs] for r in batch.hybrid_recs_query(spark, small).collect()}
+    assert got == want
 
 
 def test_approx_similar_movies_recall_and_exact_sims(spark, small):

@@ -43,6 +43,12 @@ def test_item_similarity_matches_brute_force(spark, small):
         assert np.allclose([s for _, s in got[mid]], [s for _, s in near], atol=1e-9)
 
 
+def test_blocks_do_not_change_the_neighbours(spark, small):
+    vectors = read_table(spark, small, "movie_vectors")
+    near = lambda rows: {(r.mid, r.rank): r.neighbor for r in recommend.item_neighbors(vectors, 5, block_rows=rows).collect()}
+    assert near(50) == near(4096)
+
+
 def test_parallel_vectors_rank_by_id(spark):
     """Multiples of one vector differ by rounding only, so ids decide, also across blocks."""
     rows = [(mid, [0.1 * f, 0.7 * f, 0.3 * f]) for mid, f in enumerate([3, 7, 1, 9, 11, 13, 17, 5], 1)]

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelspark.plans import batch, jobs
+from reelspark.plans import batch, batch_sql, jobs
 from reelspark.sources.store import TableStore, shared_folder
 from reelspark.streaming import jobs as feed_jobs
-from tests.conftest import rows_of
+from tests.conftest import assert_same_rows, duck, rows_of
 
 
 def test_replace_keeps_old_version_when_write_fails(spark):
@@ -97,3 +97,15 @@ def test_a_batch_writes_only_the_users_it_touches(spark, small):
     job.process(messages, 0)
     for table in ("recent", "history", "recs", "hourly", "popular"):
         assert spark.read.parquet(store.paths(table)[-1]).count() == 1, table
+
+
+def test_batch_statistics_tables_match_sql(spark, small):
+    store = jobs.new_store(spark)
+    counts = {r.table: r.rows for r in jobs.batch_statistics(spark, small, store).collect()}
+    for table, sql in {
+        "movie_rating_stats": batch_sql.MOVIE_RATING_STATS_SQL, "popular_movies": batch_sql.POPULAR_MOVIES_SQL,
+        "monthly_top_movies": batch_sql.MONTHLY_TOP_MOVIES_SQL, "genre_top_movies": batch_sql.GENRE_TOP_MOVIES_SQL,
+    }.items():
+        assert_same_rows(store.read(table), duck(small), sql)
+        assert counts.pop(table) == store.read(table).count()
+    assert not counts
