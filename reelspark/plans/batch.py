@@ -262,7 +262,8 @@ def approx_popular_movies_query(spark: SparkSession, folder: str) -> DataFrame:
 # Content-based and hybrid recommendations
 
 def content_similar_query(spark: SparkSession, folder: str) -> DataFrame:
-    return content.content_similar(plain_records(spark, folder), tags(spark, folder).rows, 10)
+    """Content neighbors; equal sums over different tokens can differ by a rounding error, so near-ties rank by id."""
+    return content.content_similar(plain_records(spark, folder), tags(spark, folder).rows, 10, tie=recommend.NEAR_TIE)
 
 
 def content_user_recs_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,7 +286,7 @@ shared AS (
 ), content AS (
   SELECT * FROM (
     SELECT p.mid, CAST(row_number() OVER (PARTITION BY p.mid ORDER BY
-             least(s / (na.norm * nb.norm), 1.0) DESC, p.neighbor) AS INTEGER) AS rank,
+             round(s / (na.norm * nb.norm), 11) DESC, p.neighbor) AS INTEGER) AS rank,
            p.neighbor, least(s / (na.norm * nb.norm), 1.0) AS sim
     FROM shared p JOIN norms na ON na.mid = p.mid JOIN norms nb ON nb.mid = p.neighbor)
   WHERE rank <= 10
@@ -296,7 +296,7 @@ CONTENT_SIMILAR_SQL = f"WITH {_LOADED}, {_ROLLUP}, {_RECORDS}, {_CONTENT} SELECT
 
 # The same neighbours with no token too common to count; near-equal similarities rank by neighbour.
 CONTENT_SIMILAR_BOUNDED_SQL = CONTENT_SIMILAR_SQL.replace("0.05 * n.n", "n.n").replace(
-    "least(s / (na.norm * nb.norm), 1.0) DESC", "round(s / (na.norm * nb.norm), 9) DESC")
+    "norm), 11) DESC", "norm), 9) DESC")
 
 # Common raters of every two catalog movies over the root of the product of their raters.
 ALSO_RATED_SQL = f"""WITH {_LOADED}, pairs AS (
