@@ -24,7 +24,11 @@ KINDS = [*PATTERNS, "random"]
 
 # Tokens that the models judge.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}+"
+# Characters that join the parts of paths and names as well as those of keys, so they tell nothing.
+JOINTS = "+/_=-"
 CODES = 128
+# Share of each model that is spread evenly, so that a few rare pairs of letters do not make a name look random.
+EVEN = 0.1
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -58,13 +62,16 @@ def _cells(value: Column) -> Column:
 def labelled_samples(docs: DataFrame, documents: int = 5_000) -> DataFrame:
     """``(value, random)``: secrets that the patterns find, and ordinary long words, from a bounded sample.
 
-    The sample is the ``documents`` rows whose ids hash lowest, so reruns agree.
+    Ordinary are words of token characters in which no pattern finds a secret,
+    each as it stands and in capitals, as constants are written. The sample is the
+    ``documents`` rows whose ids hash lowest, so reruns agree.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
     texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").where("text IS NOT NULL")
-    pattern, group, _ = PATTERNS["assign"]
     found = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g, _ in PATTERNS.values()])
-    plain = F.regexp_extract_all("text", F.lit(r"(?<![^\x20\n])[A-Za-z_]{8,}(?![^\x20\n.,])"), F.lit(0))
+    rest = F.regexp_replace("text", "|".join(p for p, _, _ in PATTERNS.values()), "#")
+    names = F.regexp_extract_all(rest, F.lit(r"(?<![^\x20\n])[A-Za-z0-9+/_=-]{8,}(?![^\x20\n.,])"), F.lit(0))
+    plain = F.concat(names, F.transform(names, F.upper))
     random = texts.select(F.explode(found).alias("value")).where(F.length("value") >= 12).withColumn("random", F.lit(True))
     return random.unionByName(texts.select(F.explode(plain).alias("value")).withColumn("random", F.lit(False)))
 
@@ -75,15 +82,21 @@ def train_model(samples: DataFrame) -> list[float]:
     ``samples`` has a string ``value`` and a boolean ``random``; nulls and
     characters beyond ASCII are left out. Add-one smoothing over the 64 or so
     characters of tokens covers unseen transitions, so an empty class is uniform.
+    The share ``EVEN`` of each class is uniform in any case, which bounds the weight
+    of a single transition. Transitions from or to a joint count zero.
     """
     cells = samples.where("random IS NOT NULL AND value IS NOT NULL").select("random", F.explode(_cells(F.regexp_replace("value", r"[^\x00-\x7F]+", ""))).alias("cell"))
-    counts = {(row["random"], row["cell"]): row["count"] for row in cells.groupBy("random", "cell").count().collect()}
+    joints = set(map(ord, JOINTS))
+    counts = {
+        (row["random"], row["cell"]): row["count"] for row in cells.groupBy("random", "cell").count().collect()
+        if joints.isdisjoint(divmod(row["cell"], CODES))}
     model = []
     for first in range(CODES):
         total = {kind: 64 + sum(counts.get((kind, first * CODES + c), 0) for c in range(CODES)) for kind in (True, False)}
         for cell in range(first * CODES, (first + 1) * CODES):
-            chance = [(counts.get((kind, cell), 0) + 1) / total[kind] for kind in (True, False)]
-            model.append(round(math.log(chance[0] / chance[1]), 4))
+            chance = [(1 - EVEN) * (counts.get((kind, cell), 0) + 1) / total[kind] + EVEN / 64 for kind in (True, False)]
+            known = joints.isdisjoint(divmod(cell, CODES))
+            model.append(round(math.log(chance[0] / chance[1]), 4) if known else 0.0)
     return model
 
 
