@@ -30,6 +30,7 @@ from reelspark.llm.words import find_words, join_hashes, mix, rolling
 SKETCH = "doc_id BIGINT, n_shingles BIGINT, class BINARY, left ARRAY<BIGINT>, right ARRAY<BIGINT>"
 BLOCK_SHINGLES = 1 << 20
 BATCH_BYTES = 4 << 20
+MISSED = 0.001
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +120,14 @@ def _compare(sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[i
                 part[part == part[other]] = part[one]
 
 
+def keys_needed(percent: int, width: int) -> int:
+    """The least ``side`` at which a pair at the threshold is missed with probability below ``MISSED``."""
+    apart = 1 - (percent / 100) ** width
+    return math.floor(math.log(MISSED / 2, apart)) + 1 if apart else 1
+
+
 def near_duplicates(
-    docs: DataFrame, shingle: int = 5, percent: int = 80, side: int = 8, width: int = 3,
+    docs: DataFrame, shingle: int = 5, percent: int = 80, side: int | None = None, width: int = 3,
 ) -> DataFrame:
     """Link documents whose shingle sets reach a Jaccard similarity of ``percent`` and find the groups.
 
@@ -129,9 +136,10 @@ def near_duplicates(
     ``component_id`` is the smallest id of the group and ``kept`` marks that
     document. Null and empty texts have no shingles and stay alone. Repeated rows
     are copies of each other. A pair at the threshold ``s`` meets in no table
-    with probability below ``2 * (1 - s ** width) ** side``; every link is
-    confirmed on the full sets.
+    with probability below ``2 * (1 - s ** width) ** side``; unless given, ``side``
+    is chosen to keep that below 0.1 %. Every link is confirmed on the full sets.
     """
+    side = side or keys_needed(percent, width)
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(lambda b: _sketch(b, shingle, side, width), SKETCH), "sketches")
     classes = sketches.where("class IS NOT NULL").groupBy("class").agg(
