@@ -21,9 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Documents without an id rank behind all others: one stays only where its group
+    has no document with an id.
+    """
+    # Hashes from 2 ** 62 on stand for missing ids.
+    stand_in = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    own = docs.withColumn("own_id", F.coalesce("doc_id", stand_in))
+    kept = near_duplicates(own.select(F.col("own_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("own_id"))
+    return own.join(kept, "own_id", "left_semi").dropDuplicates(["own_id", "text"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

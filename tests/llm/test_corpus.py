@@ -140,9 +140,16 @@ def test_nearest_vectors(spark):
     assert hits / len(got) >= 0.9 and set(got) == set(ids[ids % 50 == 0].tolist())
 
 
+def test_documents_without_an_id_are_deduplicated(spark, small):
+    docs = [(1, "one two three four five six"), (None, "one two three four five six"), (None, "no other text is like this one"),
+            (None, "no other text is like this one"), (None, "and a third text that stands alone"), (2, "")]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), small).collect()
+    assert Counter(map(tuple, kept)) == Counter([docs[0], docs[2], docs[4], docs[5]])
+
+
 def test_pipeline_stages(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
-    odd = spark.createDataFrame([(10**6, None, None, None, None), (10**6 + 1, "", "en", "src0", 0)], docs.schema)
+    odd = spark.createDataFrame([(10**6, None, None, None, None), (10**6 + 1, "", "en", "src0", 0), (None, "the " + " ".join(map(str, range(99))), "en", "src0", 293)], docs.schema)
     columns, docs = docs.columns, docs.union(odd)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, small)
