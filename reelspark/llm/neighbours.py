@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16_384
 LEAST_VERIFIED = 400
 QUERY_ROWS = 4_096
+NO_ID = -(2**63)
 FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -33,8 +34,9 @@ class CollisionIndex:
         values = (units @ self.directions).T
         order = np.argsort(values, axis=1, kind="stable")
         self.values = np.take_along_axis(values, order, 1)
-        self.places = np.empty(order.shape, np.uint16)
-        np.put_along_axis(self.places, order, np.arange(order.shape[1], dtype=np.uint16)[None], 1)
+        self.number = np.uint16 if len(units) < 1 << 16 else np.uint32
+        self.places = np.empty(order.shape, self.number)
+        np.put_along_axis(self.places, order, np.arange(order.shape[1], dtype=self.number)[None], 1)
 
     def candidates(self, query: np.ndarray, wanted: int, share: float = 0.8, width: float = 0.8, growth: float = 1.12) -> np.ndarray:
         """Places of the vectors that share at least ``share`` of the windows, once there are ``wanted`` of them."""
@@ -43,7 +45,7 @@ class CollisionIndex:
         edges = lambda at, side: np.array([line.searchsorted(x, side) for line, x in zip(self.values, at, strict=True)])
         while True:
             low, high = edges(centre - width, "left"), edges(centre + width, "right")
-            inside = self.places - low.astype(np.uint16)[:, None] < (high - low).astype(np.uint16)[:, None]
+            inside = self.places - low.astype(self.number)[:, None] < (high - low).astype(self.number)[:, None]
             found = np.flatnonzero(inside.view(np.uint8).sum(0, dtype=np.uint8) >= least)
             if len(found) >= wanted:
                 return found
@@ -68,16 +70,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, verified: float
     Both tables need ``vec_id`` and ``vector`` (an array of numbers); other columns
     are ignored. Returns ``query_id, rank, vec_id, score`` with ranks from 1,
     nearest first, ties to the smaller id. A vector is no neighbour of a query with
-    its id. Vectors that are null, zero or hold null or non-finite components take
+    its id. A vector without an id is found with a null ``vec_id``, but asks for no
+    neighbours, as its rows could not be told apart. Vectors that are null, zero or hold null or non-finite components take
     no part, and only vectors of equal length are compared. With fewer than ``k``
     candidates all are returned. At least the share ``verified`` of each block, and
     400 vectors, are verified per query; that sets the recall.
     """
     rows = lambda df: df.where(usable(F.col("vector"))).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"), F.size("vector").alias("length"))
-    vectors, queries = rows(vectors), rows(queries)
+        F.coalesce(F.col("vec_id").cast("long"), F.lit(NO_ID)).alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"), F.size("vector").alias("length"))
+    vectors, queries = rows(vectors), rows(queries.where("vec_id IS NOT NULL"))
     blocks, groups = vectors.count() // BLOCK_ROWS + 1, queries.count() // QUERY_ROWS + 1
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     keys = ["length", "block", "group"]
 
@@ -101,4 +104,4 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, verified: float
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k)
     merged = held.cogroup(asked).applyInArrow(search, FOUND).groupBy("query_id").agg(best.alias("best"))
     return merged.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.far")).alias("score"))
+        "query_id", (F.col("place") + 1).alias("rank"), F.nullif("hit.vec_id", F.lit(NO_ID)).alias("vec_id"), (-F.col("hit.far")).alias("score"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelspark.llm.bytebpe import load_tokenizer, text_encoder
 from reelspark.llm.mixing import curriculum, mix_sources
-from reelspark.llm.neighbours import nearest
+from reelspark.llm.neighbours import CollisionIndex, nearest
 from reelspark.llm.records import frame, read_records, unframe, write_records
 from reelspark.llm.sharding import plan_cuts, shard_documents
 from reelspark.llm.storage import shared_folder
@@ -147,6 +147,18 @@ def test_documents_without_an_id_are_deduplicated(spark, small):
     assert Counter(map(tuple, kept)) == Counter([docs[0], docs[2], docs[4], docs[5]])
 
 
+def test_large_blocks_of_vectors_are_searched():
+    units = np.tile([[0.6, 0.8]], (1 << 16, 1))
+    assert len(CollisionIndex(units, lines=4).candidates(units[0], 400)) == len(units)
+
+
+def test_vectors_without_an_id(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [1.0, 0.1]), (None, [0.1, 1.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, vector array<double>")
+    found = nearest(table, table, k=1).orderBy("query_id").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(1, 1, None), (2, 1, None)]
+
+
 def test_pipeline_stages(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     odd = spark.createDataFrame([(10**6, None, None, None, None), (10**6 + 1, "", "en", "src0", 0), (None, "the " + " ".join(map(str, range(99))), "en", "src0", 293)], docs.schema)
