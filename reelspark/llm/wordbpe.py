@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from reelspark.llm.bytebpe import load_tokenizer, plainly_spaced
+from reelspark.llm.bytebpe import load_tokenizer
 from reelspark.llm.neardup import pieces
 from reelspark.llm.wordcache import WordCache
 
@@ -29,6 +29,8 @@ WORD_END = ""
 CACHE_WORDS = 150_000
 LONGEST_WORD = 512
 MERGE_ROWS = 4096
+SPACE = regex.compile(r"\s+")
+SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 NORMAL_WORDS = 64
 ENCODED = "doc_id BIGINT, ids BINARY, decoded STRING"
 
@@ -182,10 +184,15 @@ def word_cache(path: str) -> WordCache:
     return WordCache(CACHE_WORDS)
 
 
+def cut_words(text: str) -> list[str]:
+    """The words between white space as the tokenizer sees it; ``str.split`` also cuts at U+001C to U+001F."""
+    return [w for w in SPACE.split(text) if w] if SEPARATORS.search(text) else text.split()
+
+
 def encode_texts(bpe: WordBpe, texts: list[str], cache: WordCache) -> list[bytes]:
     """Ids of whole texts; ``cache`` remembers words between calls."""
-    plain = [plainly_spaced(t) and not any(s in t for s in bpe.special) for t in texts]
-    cut = [t.split() if ok else [] for t, ok in zip(texts, plain, strict=True)]
+    plain = [not any(s in t for s in bpe.special) for t in texts]
+    cut = [cut_words(t) if ok else [] for t, ok in zip(texts, plain, strict=True)]
     new = cache.unknown(set().union(*cut))
     long = [w for w in new if len(w) > LONGEST_WORD]
     new = [w for w in new if len(w) <= LONGEST_WORD]
@@ -201,9 +208,8 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns a row
     for each input row: ``doc_id``, ``ids`` (little-endian uint32) and ``decoded``.
     Null and empty texts have no ids and decode to an empty text. The result equals
-    the tokenizers library's without special tokens added; texts with unusual
-    spacing, the text of a special token or words of over 512 characters take the
-    library's own path. ``path`` must be readable on every executor.
+    the tokenizers library's without special tokens added; texts with the text of a
+    special token and words of over 512 characters take the library's own path. ``path`` must be readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, cache = load_bpe(path), word_cache(path)

@@ -19,7 +19,8 @@ from reelspark.llm.neighbours import CollisionIndex, nearest
 from reelspark.llm.records import frame, read_records, unframe, write_records
 from reelspark.llm.sharding import plan_cuts, shard_documents
 from reelspark.llm.storage import shared_folder
-from reelspark.llm.wordbpe import encode_and_decode
+from reelspark.llm.wordbpe import WordBpe, encode_and_decode, encode_texts
+from reelspark.llm.wordcache import WordCache
 from tests.llm import plain
 
 BITS = [" ", " ", "\n", "a", "A", "b's", "é", "é", "İ", "Σ", "\t", "\xa0", "\x1c", "<|endoftext|>", " the", ".", "!!", "th", "ing", "漢"]
@@ -45,6 +46,18 @@ def test_word_bpe_equals_the_library(spark, small):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_unusual_spacing_is_encoded_by_words():
+    bpe = WordBpe(tokenizer("word_bpe_49k.json"))
+    texts = ["  two  spaces ", "a\n\nblank line\n", "tab\tand\u2003wide", "one\x1cword", " \n"]
+    want = [np.array(bpe.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+    class NormalizerOnly:
+        normalizer = bpe.library.normalizer
+
+    bpe.library = NormalizerOnly()
+    assert encode_texts(bpe, texts, WordCache(100)) == want
+
+
 def test_record_files_round_trip(spark):
     path, folder = tokenizer("byte_bpe_50k.json"), shared_folder(spark, "records")
     texts = odd_texts(2000)
