@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of these languages: English, French, German and Spanish.
+STOP_LANGUAGES = ["en", "fr", "de", "es"]
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "is", "it", "that", "with", "for", "was", "on", "be", "this", "by", "are",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "qui", "pour", "par", "sur", "dans", "en", "elle", "au",
@@ -86,12 +87,16 @@ def judge(docs: DataFrame, thresholds: dict[str, tuple[float | None, float | Non
 
     ``docs`` needs ``text``; every column and row stays, except that columns named
     like the three added ones are replaced. A null or empty text has no words and
-    so breaks the rule on length. Each row is judged by itself.
+    so breaks the rule on length. Each row is judged by itself. Where ``docs`` has a
+    ``lang``, the rule on stop words spares texts in languages whose words it lacks.
     """
     checks = []
+    spared = ~F.lower(F.substring_index(F.regexp_replace("lang", "_", "-"), "-", 1)).isin(STOP_LANGUAGES) if "lang" in docs.columns else F.lit(False)
     for name, (low, high) in (thresholds or THRESHOLDS).items():
         value = F.col("metrics")[name]
         broken = (value < low if low is not None else F.lit(False)) | (value > high if high is not None else F.lit(False))
+        if name == "stop_word_ratio":
+            broken &= ~F.coalesce(spared, F.lit(False))
         checks.append(F.when(broken, F.lit(name)))
     judged = quality_metrics(docs.drop("metrics", "failed", "kept")).withColumn("failed", F.array_compact(F.array(*checks)))
     return judged.withColumn("kept", F.size("failed") == 0)
