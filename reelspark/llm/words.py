@@ -67,15 +67,20 @@ class Words:
         return out
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """The words of every text; a null text has none. ``lower`` folds A to Z."""
+def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts end to end, and where each begins and the last one ends; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    """The words of every text; a null text has none. ``lower`` folds A to Z."""
+    data, offsets = text_buffer(texts)
     if lower:
         data = LOWER[data]
     inside = np.ones(len(data) + 1, bool)
