@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm.bytebpe import text_encoder
+from reelspark.llm.codebooks import compress_vectors
 from reelspark.llm.mixing import mix_sources
 from reelspark.llm.neardup import near_duplicates
 from reelspark.llm.neighbours import nearest
+from reelspark.llm.packing import pack_documents
 from reelspark.llm.quality import judge
 from reelspark.llm.records import read_records, write_records
 from reelspark.llm.scoring import score_documents
@@ -100,3 +103,19 @@ def nearest_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores_query(spark: SparkSession, folder: str) -> DataFrame:
     """Log score of every document under the trigram counts of all others."""
     return score_documents(_table(spark, folder, "documents"))
+
+
+def vector_codes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, its error, the error of all vectors with its label and a digest of the codebooks."""
+    found, books = compress_vectors(_table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return found.join(by_label, F.expr("label <=> of")).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_sequences_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 token ids."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer(BYTE_BPE)).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")

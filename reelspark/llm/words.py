@@ -81,11 +81,12 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """The words of every text; a null text has none. ``lower`` folds A to Z."""
     data, offsets = text_buffer(texts)
-    if lower:
-        data = LOWER[data]
-    inside = np.ones(len(data) + 1, bool)
-    inside[:-1] = ~IS_BLANK[data]
-    inside[-1] = False
+    return runs(LOWER[data] if lower else data, ~IS_BLANK[data], offsets)
+
+
+def runs(data: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> Words:
+    """The maximal runs of chosen bytes in every text."""
+    inside = np.append(chosen, False)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
