@@ -93,11 +93,15 @@ def find_places(places: Places, length: np.ndarray, number: np.ndarray) -> tuple
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end: int) -> Iterator[pa.RecordBatch]:
-    """Encode texts and cut those above ``size`` ids; pieces are numbered within their length and task."""
+    """Encode texts and cut those above ``size`` ids; pieces are numbered within their length and task.
+
+    Ids take two bytes each where all of a batch fit, else four.
+    """
     part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
     for batch in pieces(batches):
         ids, bounds = encode_texts(path, batch["text"])
-        ids = np.insert(ids, bounds[1:], np.uint32(end)).astype("<u4")
+        ids = np.insert(ids, bounds[1:], np.uint32(end))
+        ids = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
         bounds = bounds + np.arange(len(bounds))
         tokens = np.diff(bounds)
         count = -(-tokens // size)
@@ -111,7 +115,7 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end: int
         number = np.empty(len(length), np.int64)
         number[order] = np.arange(len(length)) + np.repeat(seen - np.cumsum(among) + among, among)
         seen += among
-        data = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer((4 * begins).astype(np.int32)), pa.py_buffer(ids)])
+        data = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer((ids.itemsize * begins).astype(np.int32)), pa.py_buffer(ids)])
         yield pa.record_batch(
             [batch["doc_id"].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data,
              pa.array(np.full(len(length), part), pa.int32()), pa.array(number)],
@@ -134,11 +138,13 @@ def pack_documents(docs: DataFrame, path: str, size: int = 1024, end: int = 2) -
     of_length = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = place_lengths(plan_sequences(of_length, size))
 
-    @F.pandas_udf("sequence_id BIGINT, offset BIGINT")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("sequence_id", "offset"), find_places(places, length.to_numpy(), number.to_numpy()), strict=True)))
+    @F.pandas_udf("tokens BINARY, sequence_id BIGINT, offset BIGINT")
+    def place(length: pd.Series, number: pd.Series, tokens: pd.Series) -> pd.DataFrame:
+        sequence, offset = find_places(places, length.to_numpy(), number.to_numpy())
+        wide = [np.frombuffer(t, f"<u{len(t) // n}").astype("<u4").tobytes() for t, n in zip(tokens, length, strict=True)]
+        return pd.DataFrame({"tokens": wide, "sequence_id": sequence, "offset": offset})
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    found = cut.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("number")))
-    return found.select("doc_id", "piece", "start", "length", "tokens", "place.*")
+    found = cut.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("number"), "tokens"))
+    return found.select("doc_id", "piece", "start", "length", "place.*")

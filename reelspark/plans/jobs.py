@@ -139,43 +139,17 @@ def scan_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return scan_movies(store)
 
 
-def bucket_of(key: str, n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+def keyed_layout(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Store movies, ratings and tags once per key that they are looked up by, as one version.
 
-
-def keyed_copy(df: DataFrame, key: str, n_buckets: int, n_files: int = 8) -> DataFrame:
-    """Rows laid out by ``key``: one folder per key bucket, sorted by key inside.
-
-    A lookup filters on the bucket column (partition pruning reads one folder)
-    and on the key (Parquet min/max statistics skip row groups of the sorted
-    files). The rows of a bucket are dealt to several files, so a key that holds
-    many rows is written by several tasks.
+    Each file is parsed once. ``store.lookup("ratings_by_uid", "uid", 7)`` then reads one bucket.
     """
-    return (
-        df.withColumn("bucket", bucket_of(key, n_buckets))
-        .repartition(n_buckets * n_files, "bucket", F.pmod(F.xxhash64(*df.columns), F.lit(n_files)))
-        .sortWithinPartitions(key)
-    )
-
-
-def keyed_layout(spark: SparkSession, folder: str, store: TableStore, n_buckets: int = 16) -> DataFrame:
-    sources = {
-        "movies": batch.movies(spark, folder).rows,
-        "ratings": batch.ratings(spark, folder).rows,
-        "tags": batch.tags(spark, folder).rows,
-    }
-    out = []
-    for table, key in KEYED_COPIES:
-        rows = store.write(f"{table}_by_{key}", keyed_copy(sources[table], key, n_buckets), partition_by=["bucket"])
-        out.append((table, key, rows))
-    return spark.createDataFrame(out, "table STRING, key STRING, rows BIGINT")
-
-
-def lookup(store: TableStore, table: str, key: str, value: int, n_buckets: int = 16) -> DataFrame:
-    """Rows of ``table`` whose ``key`` equals ``value``, read from its keyed copy."""
-    copy = store.read(f"{table}_by_{key}")
-    hit = F.pmod(F.xxhash64(F.lit(value).cast("int")), F.lit(n_buckets)).cast("int")
-    return copy.where((F.col("bucket") == hit) & (F.col(key) == value)).drop("bucket")
+    loaded = {"movies": batch.movies, "ratings": batch.ratings, "tags": batch.tags}
+    tables = {table: written(load(spark, folder).rows, table) for table, load in loaded.items()}
+    staged = {(table, key): store.stage_keyed(f"{table}_by_{key}", tables[table], key)[1] for table, key in KEYED_COPIES}
+    store.commit([part for parts in staged.values() for part in parts])
+    return spark.createDataFrame(
+        [(table, key, sum(part.rows for part in parts)) for (table, key), parts in staged.items()], "table STRING, key STRING, rows BIGINT")
 
 
 def keyed_layout_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,45 +1,43 @@
 """The real-time recommender: a Structured Streaming job over the rating feed.
 
-The feed is read with ``readStream`` and a fixed schema. Each micro-batch is
-handled in ``foreachBatch`` and applied to a :class:`TableStore` as **one**
-atomic commit tagged with the batch id:
-
-* ``events`` (append): valid events not seen before, each ``event_id`` once
-  from its smallest ``seq``;
-* ``quarantine`` and ``late_events`` (append): invalid messages and events
-  arriving more than a day late;
-* ``recent`` (state): each user's twenty most recent movies;
-* ``history``: the file ratings and the events; its reader keeps the latest per pair;
-* ``recs``: the store of recommendation lists; touched users get a list
+The feed is read with ``readStream`` and a fixed schema. The stream's own state
+tells which messages are new (:func:`reelspark.streaming.feed.new_messages`), so no batch reads the events of earlier ones.
+Each micro-batch is handled in ``foreachBatch`` and applied to a
+:class:`TableStore` as **one** atomic commit tagged with the stream and the batch:
+
+* ``events``, ``quarantine`` and ``late_events`` grow by a part: valid events,
+  invalid messages, and events that arrive more than a day late;
+* ``history``, by user: the latest rating of each movie, from the files or the feed;
+* ``recent``, by user: the twenty movies rated last in the feed;
+* ``recs``, by user: the recommendation lists; touched users get a list
   recomputed from their recent movies and the stored item neighbours;
-* ``hourly`` and ``popular``: the feed counts.
+* ``popular``, by movie, and ``hour_members``, by hour: counts that a batch adds to.
 
-A batch writes only what it changes: the rows of the users, hours and movies
-that its new events touch.
+The last five are keyed tables. A batch reads and rewrites only the buckets of
+its users, movies and hours, so its cost follows what it changes.
 
-Events and rejected messages that the store already holds are left out, so a
-repeated batch or a replay of the whole feed, however it is cut, changes
-nothing, and the stream's checkpoint in the store folder lets a restarted job
-resume where it stopped. Every table's
-final content depends only on the set of messages, not on how they were cut
-into batches.
+A repeated batch is recognised by its id and skipped. A stream that starts anew over
+tables of an earlier one, because its checkpoint was lost, also leaves out
+what the earlier one has stored. Every table's final content depends only on
+the set of messages, not on how they were cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators.ranking import REC_SCHEMA, top_k
 from reelspark.operators.recommend import neighbor_recs
-from reelspark.sources.store import TableStore
+from reelspark.sources.store import Part, TableStore, is_file
 from reelspark.streaming import feed
 
 N_RECENT = 20
 K = 10
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECENT_SCHEMA = "uid INT, rank INT, mid INT, score DOUBLE, ts TIMESTAMP, event_id BIGINT"
 EVENT_SCHEMA = "event_id BIGINT, uid INT, mid INT, score DOUBLE, ts TIMESTAMP, seq BIGINT, arrived TIMESTAMP"
 BAD_SCHEMA = "seq BIGINT, arrived TIMESTAMP, payload STRING, reason STRING"
@@ -48,8 +46,8 @@ LATE_SCHEMA = (
     "arrived TIMESTAMP, lag_seconds BIGINT"
 )
 
-# Tables that every batch adds a part to.
-CHANGED = ["events", "quarantine", "late_events", "recent", "history", "recs", "hourly", "popular"]
+# Tables that every batch adds a part to; their parts can be merged while the job is not running.
+GROWING = ["events", "quarantine", "late_events"]
 
 
 class RealtimeRecommender:
@@ -71,75 +69,84 @@ class RealtimeRecommender:
         self.k = k
         if not store.exists("events"):
             empty = self.spark.createDataFrame
-            history = feed.upsert_history(feed.history_candidates_from_file(ratings_with_line))
-            store.write_many({
-                "file_ratings": ratings_with_line.select("uid", "mid"),
+            events = empty([], EVENT_SCHEMA)
+            plain = {
                 "catalog": catalog_mids.select("mid").distinct(),
                 "neighbors": neighbors.select("mid", "neighbor", "sim"),
-                "events": empty([], EVENT_SCHEMA),
+                "events": events,
                 "quarantine": empty([], BAD_SCHEMA),
                 "late_events": empty([], LATE_SCHEMA),
-                "recent": empty([], RECENT_SCHEMA),
-                "history": history,
-                "recs": stored_recs.select(
-                    F.col("uid").cast("long"), F.col("recs").cast(REC_SCHEMA), "written_at"
-                ),
-                "hourly": feed.hourly_counts(empty([], EVENT_SCHEMA)),
-                "popular": feed.popular_counts(empty([], EVENT_SCHEMA)),
-            }, batch_id=-1)
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+            }
+            filed, _ = store.stage("history", feed.upsert_history(feed.history_candidates_from_file(ratings_with_line)))
+            keyed = {
+                "history": (filed, "uid"),
+                "recent": (empty([], RECENT_SCHEMA), "uid"),
+                "recs": (stored_recs.select(F.col("uid").cast("long"), F.col("recs").cast(REC_SCHEMA), "written_at"), "uid"),
+                "popular": (feed.popular_sums(events, events), "mid"),
+                "hour_members": (feed.hour_members(events), "hour"),
+            }
+            store.commit([
+                *[store.stage(table, df)[1] for table, df in plain.items()],
+                *[part for table, (df, key) in keyed.items() for part in store.stage_keyed(table, df, key)[1]],
+            ])
+
+    def process(self, messages: DataFrame, batch_id: int, stream: str | None = None) -> None:
+        """Apply a batch of checked messages, each new to its stream, unless ``stream`` has committed it before."""
         store = self.store
-        store.compact(CHANGED)
-        checked = feed.check_messages(messages)
-        old_events = store.read("events")
-        fresh = feed.first_events(checked).join(old_events.select("event_id"), "event_id", "left_anti")
-        fresh, fresh_entry = store.stage("events", fresh, "append")
-        staged = [fresh_entry]
-        events = old_events.unionByName(fresh)
-        touched = fresh.select("uid").distinct()
+        if stream is not None and store.has_batch(stream, batch_id):
+            return
+        store = store.snapshot()
+        messages = messages.persist()
+        try:
+            fresh, bad = feed.first_events(messages), feed.bad_messages(messages)
+            if (earlier := store.parts_of_others("events", stream)) is not None:
+                fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
+            if (earlier := store.parts_of_others("quarantine", stream)) is not None:
+                bad = bad.join(earlier.select("seq"), "seq", "left_anti")
+            fresh, event_part = store.stage("events", fresh, "append")
+            _, bad_part = store.stage("quarantine", bad.select("seq", "arrived", "payload", "reason"), "append")
+        finally:
+            messages.unpersist()
+        staged = [event_part, bad_part]
+        if event_part.rows:
+            staged += self._apply(store, fresh)
+        store.commit(staged, batch_id, stream)
+
+    def _apply(self, store: TableStore, fresh: DataFrame) -> list[Part]:
+        """Stage what new events change in all other tables."""
+        known = store.read("history", store.touched("history", fresh, "uid")).where("streamed")
+        new_pairs = fresh.select("uid", "mid").distinct().join(known.select("uid", "mid"), ["uid", "mid"], "left_anti")
+        history, staged = store.stage_changes(
+            "history", feed.history_candidates_from_feed(fresh), "uid",
+            lambda old, new: feed.upsert_history(old.unionByName(new)))
+        recent, parts = store.stage_changes("recent", fresh, "uid", self._latest)
+        staged += parts
 
-        pairs = feed.latest_per_pair(
-            store.read("recent").join(touched, "uid", "left_semi").select("uid", "mid", "score", "ts", "event_id")
-            .unionByName(fresh.select("uid", "mid", "score", "ts", "event_id"))
-        )
-        recent = top_k(pairs, ["uid"], [F.desc("ts"), F.desc("event_id")], self.n_recent)
-        recent, recent_entry = store.stage(
-            "recent", recent.select("uid", "rank", "mid", "score", "ts", "event_id"), "upsert uid")
-        staged.append(recent_entry)
-
-        seen = (
-            store.read("file_ratings").join(touched, "uid", "left_semi")
-            .unionByName(events.join(touched, "uid", "left_semi").select("uid", "mid"))
-        )
+        touched = fresh.select("uid").distinct()
         lists = neighbor_recs(
-            store.read("neighbors"), recent.select("uid", "mid", "score"),
-            seen, store.read("catalog"), self.k,
+            store.read("neighbors"), recent.join(touched, "uid", "left_semi").select("uid", "mid", "score"),
+            history.join(touched, "uid", "left_semi").select("uid", "mid"), store.read("catalog"), self.k,
         )
-        lists = touched.join(lists, "uid", "left").select(
+        lists, _ = store.stage("lists", touched.join(lists, "uid", "left").select(
             F.col("uid").cast("long").alias("uid"),
             F.coalesce("recs", F.array().cast(REC_SCHEMA)).alias("recs"),
             F.current_timestamp().alias("written_at"),
-        )
-        bad = feed.bad_messages(checked).join(store.read("quarantine").select("seq"), "seq", "left_anti").select(
-            "seq", "arrived", "payload", "reason")
-        for table, df, op in [
-            ("history", feed.history_candidates_from_feed(fresh), "append"),
-            ("recs", lists, "upsert uid"),
-            ("hourly", recounted(events, fresh, feed.hourly_counts, "hour"), "upsert hour"),
-            ("popular", recounted(events, fresh, feed.popular_counts, "mid"), "upsert mid"),
-            ("quarantine", bad, "append"),
-            ("late_events", feed.late_events(fresh), "append"),
+        ))
+        add = lambda keys, sums: lambda old, new: old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        for table, changes, key, combine in [
+            ("recs", lists, "uid", lambda old, new: old.join(new, "uid", "left_anti").unionByName(new)),
+            ("popular", feed.popular_sums(fresh, new_pairs), "mid", add(["mid"], ["n_events", "n_users", "total"])),
+            ("hour_members", feed.hour_members(fresh), "hour", add(["hour", "kind", "id"], ["n"])),
         ]:
-            staged.append(store.stage(table, df, op)[1])
-        store.commit(staged, batch_id)
+            staged += store.stage_changes(table, changes, key, combine)[1]
+        return [*staged, store.stage("late_events", feed.late_events(fresh), "append")[1]]
 
-
-def recounted(events: DataFrame, fresh: DataFrame, count: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
-    """The counts of every key that ``fresh`` events touch, over all ``events``."""
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
-    keyed = lambda df: df if key in df.columns else df.withColumn(key, hour)
-    return count(keyed(events).join(keyed(fresh).select(key).distinct(), key, "left_semi"))
+    def _latest(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Each user's most recent movies, from the ones kept so far and new events."""
+        columns = ["uid", "mid", "score", "ts", "event_id"]
+        pairs = feed.latest_per_pair(old.select(columns).unionByName(new.select(columns)))
+        ranked = top_k(pairs, ["uid"], [F.desc("ts"), F.desc("event_id")], self.n_recent)
+        return ranked.select("uid", "rank", "mid", "score", "ts", "event_id")
 
 
 def run_feed(
@@ -157,16 +164,21 @@ def run_feed(
     reader = spark.readStream.schema(feed.FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(feed_path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + feed_path.rstrip("/").rsplit("/", 1)[-1]):
-        folder, name = feed_path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(feed_path)
-    query = (
-        stream.writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", f"{job.store.root}/_checkpoints/feed")
-        .trigger(availableNow=True)
-        .start()
-    )
+    folder, _, name = feed_path.rstrip("/").rpartition("/")
+    stream = reader.option("pathGlobFilter", name).parquet(folder) if is_file(spark, feed_path) else reader.parquet(feed_path)
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        job.process(messages, batch_id, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # keeps the state of all messages on disk, not in memory
+    try:
+        query = (
+            feed.new_messages(feed.check_messages(stream)).writeStream.outputMode("update").foreachBatch(handle)
+            .option("checkpointLocation", f"{job.store.root}/_checkpoints/feed")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()

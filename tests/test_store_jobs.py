@@ -39,16 +39,17 @@ def test_scan_rejects_missing_columns(spark):
         jobs.scan_ratings(store)
 
 
-def test_keyed_lookup_returns_exactly_the_key_rows(spark, small):
-    store = jobs.new_store(spark)
-    jobs.keyed_layout(spark, small, store)
-    ratings = batch.ratings(spark, small).rows
-    for key, value in [("uid", 7), ("uid", 8), ("mid", 296)]:
-        want = rows_of(ratings.where(f"{key} = {value}"))
-        assert rows_of(jobs.lookup(store, "ratings", key, value)) == want
-    assert len(set(jobs.lookup(store, "ratings", "mid", 296).select("_metadata.file_path").distinct().collect())) > 1
-    plan = jobs.lookup(store, "ratings", "uid", 7)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan
+def test_keyed_lookup_reads_one_bucket_of_a_size_that_follows_the_table(spark, small):
+    ratings = batch.ratings(spark, small).rows.persist()
+    for bucket_rows in (2_000, 10_000):
+        store = TableStore(spark, shared_folder(spark, "test-store"), bucket_rows)
+        jobs.keyed_layout(spark, small, store)
+        assert len(store.paths("ratings_by_uid")) == ratings.count() // bucket_rows + 1
+        for key, value in [("uid", 7), ("uid", 8), ("mid", 296), ("mid", -5)]:
+            found = store.lookup(f"ratings_by_{key}", key, value)
+            assert rows_of(found) == rows_of(ratings.where(f"{key} = {value}"))
+            assert len({path.rsplit("/", 1)[0] for path in found.inputFiles()}) == 1
+    ratings.unpersist()
 
 
 def test_failed_catalog_load_changes_nothing(spark, small, monkeypatch):
@@ -71,32 +72,39 @@ def test_recommend_users_stores_the_model_of_its_lists(spark, data_root):
             assert rec.score == pytest.approx(float(vectors["user", row.uid] @ vectors["movie", rec.mid]), abs=1e-4)
 
 
-def test_upserts_replace_rows_by_key_and_survive_compaction(spark):
-    store = jobs.new_store(spark)
+def test_changes_touch_only_their_buckets_and_survive_growth(spark):
+    store = TableStore(spark, shared_folder(spark, "test-store"), bucket_rows=10)
     frame = lambda rows: spark.createDataFrame(rows, "k INT, x INT")
-    store.write("t", frame([(1, 1), (1, 2), (2, 3), (3, 4)]))
-    store.commit([store.stage("t", frame([(1, 9)]), "upsert k")[1]], 0)
-    store.commit([store.stage("t", frame([(2, 7), (2, 8), (4, 5)]), "upsert k")[1]], 1)
-    store.commit([store.stage("t", frame([(1, 6)]), "upsert k")[1]], 2)
-    want = [(1, 6), (2, 7), (2, 8), (3, 4), (4, 5)]
-    assert sorted(map(tuple, store.read("t").collect())) == want
+    combine = lambda old, new: old.join(new, "k", "left_anti").unionByName(new)
+    want = {k: k for k in range(95)}
+    assert store.write_keyed("t", frame(list(want.items())), "k") == 95
+    before = set(store.paths("t"))
+    assert len(before) == 10
+    changed, parts = store.stage_changes("t", frame([(7, 70)]), "k", combine)
+    assert set(store.paths("t")) == before
+    store.commit(parts, 3, "s")
+    want[7] = 70
+    assert len(set(store.paths("t")) - before) == 1 and changed.count() < 30
+    assert store.has_batch("s", 3) and not store.has_batch("s", 4) and not store.has_batch("r", 3)
+    for turn in range(2):
+        new = {k: turn for k in range(100, 260)}
+        store.commit(store.stage_changes("t", frame(list(new.items())), "k", combine)[1])
+        want |= new
+        assert dict(map(tuple, store.read("t").collect())) == want
+    assert len(store.paths("t")) > 40
+    assert store.read("t", []).count() == 0
+
+
+def test_merged_parts_keep_their_rows_and_stream(spark):
+    store = jobs.new_store(spark)
+    store.write("t", spark.range(3).toDF("x"))
+    for number in range(3):
+        store.commit([store.stage("t", spark.range(2).toDF("x"), "append")[1]], number, "s")
+    rows = rows_of(store.read("t"))
     store.compact(["t"], max_parts=10)
     assert len(store.paths("t")) == 4
     store.compact(["t"], max_parts=3)
-    assert len(store.paths("t")) == 1
-    assert sorted(map(tuple, store.read("t").collect())) == want
-    assert store.last_batch("t") == 2
-
-
-def test_a_batch_writes_only_the_users_it_touches(spark, small):
-    store = feed_jobs.new_feed_store(spark)
-    job = feed_jobs.recommender(spark, small, store)
-    payload = '{"event_id": 1, "uid": 5, "mid": 296, "score": 4.0, "ts": 1780000000}'  # a made-up event
-    messages = spark.createDataFrame([(1, payload)], "seq LONG, payload STRING").selectExpr(
-        "seq", "timestamp_seconds(1780000001) AS arrived", "payload")
-    job.process(messages, 0)
-    for table in ("recent", "history", "recs", "hourly", "popular"):
-        assert spark.read.parquet(store.paths(table)[-1]).count() == 1, table
+    assert len(store.paths("t")) == 1 and rows_of(store.read("t")) == rows and store.last_batch("t") == 2
 
 
 def test_batch_statistics_tables_match_sql(spark, small):
