@@ -19,21 +19,16 @@ from reelspark.operators import catalog, model, recommend, stats
 from reelspark.operators.ranking import REC_SCHEMA, nest_ranked
 from reelspark.plans import batch
 from reelspark.sources import lines
+from reelspark.sources.imports import MOVIE_TYPES, RATING_TYPES, require_values
 from reelspark.sources.store import TableStore, shared_folder, written
 from reelspark.sources.tables import read_table
 from reelspark.sources.textfiles import read_text_lines
 
-MOVIE_TYPES = {"mid": "int", **{c: "string" for c in lines.MOVIE_TEXT_COLUMNS}}
-RATING_TYPES = {"uid": "int", "mid": "int", "score": "double", "timestamp": "int"}
-TAG_TYPES = {"uid": "int", "mid": "int", "tag": "string", "timestamp": "int"}
-
 RATINGS_PER_BLOCK = 4_000_000
 
 # Ranks and regularizations that the tuning job compares.
 TUNED = [(rank, reg_param) for rank in (10, 50) for reg_param in (0.01, 0.1, 1.0)]
 
-NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-
 # Loaded fields are trimmed of control characters, so none equals the mark for null.
 EXPORT_FORMATS = {
     "csv": {
@@ -55,21 +50,6 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table STRING, rows BIGINT")
 
 
-def require_columns(df: DataFrame, types: dict[str, str], what: str) -> DataFrame:
-    """Select and type the required columns, failing clearly if one is missing or unfit."""
-    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    missing = [c for c in types if c not in present]
-    if missing:
-        raise ValueError(f"stored {what} table lacks required columns: {', '.join(missing)}")
-    unfit = [
-        f"{c} ({present[c]} cannot be read as {t})" for c, t in types.items()
-        if present[c] != t and not (t in NUMERIC and present[c] in NUMERIC)
-    ]
-    if unfit:
-        raise ValueError(f"stored {what} table has columns of the wrong type: {', '.join(unfit)}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
-
-
 def store_tables(spark: SparkSession, folder: str, store: TableStore) -> dict[str, int]:
     """Parse the three files and replace the stored movies, ratings and tags as one version."""
     return store.write_many({
@@ -120,11 +100,11 @@ def export_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_ratings(store: TableStore) -> DataFrame:
-    return require_columns(store.read("ratings"), RATING_TYPES, "rating")
+    return require_values(store.read("ratings"), RATING_TYPES, "rating")
 
 
 def scan_movies(store: TableStore) -> DataFrame:
-    return require_columns(store.read("movies"), MOVIE_TYPES, "movie")
+    return require_values(store.read("movies"), MOVIE_TYPES, "movie")
 
 
 def scan_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
