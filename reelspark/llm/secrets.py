@@ -9,6 +9,7 @@ only; the trained model is one array of log-likelihood ratios.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,31 +33,64 @@ EVEN = 0.1
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each element, all elements before it folded by ``step``, from 0; ``step`` must be associative.
+
+    The array is folded in blocks of about the square root of its size, so long arrays cost little more an element.
+    """
+    fold = lambda part, start: F.aggregate(part, start, step)
+
+    def by_blocks(blocks: Column) -> Column:
+        firsts = _with(F.transform(blocks, lambda b: fold(b, F.lit(0))), lambda totals: F.transform(
+            totals, lambda _, i: fold(F.slice(totals, F.lit(1), i), F.lit(0))))
+        return _with(firsts, lambda first: F.flatten(F.transform(blocks, lambda block, b: F.transform(
+            block, lambda _, i: fold(F.slice(block, F.lit(1), i), F.get(first, b))))))
+
+    def of_some(some: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(some))).cast("int")
+        return _with(F.transform(F.sequence(F.lit(1), F.size(some), width), lambda at: F.slice(some, at, width)), by_blocks)
+
+    return F.when(F.size(values) > 0, _with(values, of_some)).otherwise(F.array().cast("array<int>"))
+
+
+def _steps(text: Column, pattern: str, group: int) -> Column:
+    """The text cut at every match: what lies before it, the match and its group; the last step has no match."""
+    found = lambda of: F.regexp_extract_all(text, F.lit(pattern), F.lit(of))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found(0).alias("match"), found(group).alias("value"))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost non-overlapping matches as spans of code points; matches below the least length are dropped."""
-    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(
-        F.transform(gaps, lambda g: F.length(g)).alias("gap"), F.transform(matches, lambda m: F.length(m)).alias("size"),
-        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda v: F.length(v)).alias("value"))
+    def place(steps: Column) -> Column:
+        size = F.transform(steps, lambda s: F.length(s["gap"]) + F.coalesce(F.length(s["match"]), F.lit(0)))
+        return _with(running(size, lambda a, b: a + b), lambda before: F.transform(steps, lambda s, i: F.when(
+            F.length(s["value"]) >= least, F.struct(
+                (F.get(before, i) + F.length(s["gap"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                (F.get(before, i) + F.length(s["gap"]) + F.length(s["match"])).alias("end"), s["match"].alias("match")))))
 
-    def step(acc: Column, s: Column) -> Column:
-        start = acc["at"] + s["gap"]
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + s["size"]).alias("end"))
-        return F.struct((start + F.coalesce(s["size"], F.lit(0))).alias("at"), F.when(
-            s["value"] >= least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+    none = F.array().cast(f"array<{SPAN[:-1]},match:string>>")
+    return F.when(text.rlike(pattern), F.array_compact(_with(_steps(text, pattern, group), place))).otherwise(none)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda acc: acc["spans"])).otherwise(start["spans"])
 
-
-def _cell(first: Column, second: Column) -> Column:
-    return F.ascii(first) * CODES + F.ascii(second)
+def _blank_out(whole: Column, pattern: str, group: int, least: int) -> Column:
+    """The text with spaces in place of its matches."""
+    piece = lambda s: F.concat(s["gap"], F.coalesce(F.when(
+        F.length(s["value"]) >= least, F.repeat(F.lit(" "), F.length(s["match"]))).otherwise(s["match"]), F.lit("")))
+    return _with(whole, lambda text: F.when(
+        text.rlike(pattern), F.array_join(F.transform(_steps(text, pattern, group), piece), "")).otherwise(text))
 
 
 def _cells(value: Column) -> Column:
     """The table cell of every transition between two characters of an ASCII string."""
-    places = F.when(F.length(value) > 1, F.sequence(F.lit(1), F.length(value) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: _cell(F.substring(value, i, F.lit(1)), F.substring(value, i + 1, F.lit(1))))
+    code = lambda data, i: F.ascii(F.substring(data, i, F.lit(1)).cast("string"))
+    # The place of a byte is found at once, that of a character only by counting.
+    return _with(value.cast("binary"), lambda data: F.when(F.length(data) > 1, F.transform(
+        F.sequence(F.lit(1), F.length(data) - 1), lambda i: code(data, i) * CODES + code(data, i + 1))).otherwise(F.array().cast("array<int>")))
 
 
 def labelled_samples(docs: DataFrame, documents: int = 5_000) -> DataFrame:
@@ -110,17 +144,18 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 10.0) -
     """Add ``spans``: all secrets of a whole text as ``(kind, start, end)``, in order of start, then kind.
 
     Positions are code points, the end is exclusive. ``model`` comes from
-    ``train_model``; a token is reported as ``random`` when its ratio exceeds
-    ``threshold`` and no pattern has found part of it. A null or empty text has no
+    ``train_model``; a token outside of what the patterns find is reported as
+    ``random`` when its ratio exceeds ``threshold``. A null or empty text has no
     spans. All rows and columns stay; a column named ``spans`` is replaced.
     """
     docs = docs.drop("spans")
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     text = F.coalesce("text", F.lit(""))
-    known = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()])
-    step = docs.select(own, text.alias("whole"), known.alias("known"), _spans(text, "random", TOKEN, 0, 1).alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    odd = F.filter(free, lambda t: score_value(F.substring(F.col("whole"), t["start"] + 1, t["end"] - t["start"]), model) > threshold)
+    known, rest = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]), text
+    for rule in PATTERNS.values():
+        rest = _blank_out(rest, *rule)
+    step = docs.select(own, known.alias("known"), _with(rest, lambda left: _spans(left, "random", TOKEN, 0, 1)).alias("tokens"))
+    odd = F.filter("tokens", lambda t: score_value(t["match"], model) > threshold)
     names = F.array(*map(F.lit, KINDS))
     spans = F.transform(F.sort_array(F.concat("known", odd)), lambda s: F.struct(
         F.get(names, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -134,12 +169,14 @@ def span_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans share one mark."""
-    def step(acc: Column, s: Column) -> Column:
-        before = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when((s["start"] < acc["at"]) & (acc["at"] > 0), acc["out"]).otherwise(F.concat(acc["out"], before, F.lit(mark))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    # Four bytes a character, so that a place is found without counting characters.
+    cut = lambda data, start, end: F.decode(F.substring(data, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+    def pieces(data: Column) -> Column:
+        before = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        kept = _with(before, lambda reached: F.transform(spans, lambda s, i: F.when(
+            (s["start"] >= F.get(reached, i)) | (F.get(reached, i) == 0), F.concat(cut(data, F.get(reached, i), s["start"]), F.lit(mark)))))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(kept, ""), cut(data, last, (F.length(data) / 4).cast("int")))
+
+    return F.when(F.size(spans) > 0, _with(F.encode(text, "UTF-32"), pieces)).otherwise(text)
