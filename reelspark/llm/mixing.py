@@ -57,23 +57,24 @@ def _moment(share: Column) -> Column:
 
 
 def _placed(docs: DataFrame, schedule: list[tuple[float, float]], most_passes: int) -> DataFrame:
-    """The documents with the columns that ``mix_sources`` adds, in no order."""
-    sized = docs.drop(*ADDED).withColumn("size", word_count(F.col("text"))).withColumn(
-        "_order", F.xxhash64("doc_id", F.lit("mix"))).withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
+    """The documents, packed in ``own``, with the columns that ``mix_sources`` adds, in no order."""
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("own")
+    sized = docs.select(
+        kept, "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("_order"),
+        F.struct("doc_id", F.xxhash64("text")).alias("_tie")).withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
     cells = sized.groupBy("source", "_slice").agg(F.sum("size").alias("cell"))
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell").alias("source_size")), schedule, most_passes)
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("earlier", F.coalesce(F.sum("cell").over(earlier), F.lit(0))).alias("c").join(
         targets.alias("t"), F.expr("c.source <=> t.source")).select(
         F.col("c.source").alias("_source"), F.col("_slice").alias("_cell"), "earlier", "source_size", "from", "to", "target")
-    run = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    run = Window.partitionBy("source", "_slice").orderBy("_order", "_tie", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("_run", F.sum("size").over(run)).join(
         cells, F.expr("source <=> _source AND _slice = _cell"))
     middle = F.col("earlier") + F.col("_run") - F.col("size") / 2
     passes = F.filter(F.array(*map(F.lit, range(most_passes))), lambda n: n * F.col("source_size") + middle < F.col("target"))
     positions = F.transform(passes, lambda n: _moment((n * F.col("source_size") + middle) / F.col("target")))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ADDED]
-    return placed.select(*kept, "size", "source_size", "target", positions.alias("positions"))
+    return placed.select("own", "size", "source_size", "target", positions.alias("positions"))
 
 
 def mix_sources(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE, most_passes: int = 3) -> DataFrame:
@@ -88,7 +89,8 @@ def mix_sources(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE,
     point; the null source is the last. Null and empty texts have size 0. Columns
     named like an added one are replaced. Reruns give the same result.
     """
-    return _placed(docs, schedule, most_passes).orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id")
+    placed = _placed(docs, schedule, most_passes).orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "own.doc_id")
+    return placed.select("own.*", *ADDED)
 
 
 def curriculum(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE, most_passes: int = 3) -> DataFrame:
@@ -98,4 +100,4 @@ def curriculum(docs: DataFrame, schedule: list[tuple[float, float]] = SCHEDULE,
     the mix doesn't read are left out, others come up to ``most_passes`` times.
     """
     read = _placed(docs, schedule, most_passes).withColumn("_position", F.explode("positions"))
-    return read.orderBy("_position", "doc_id").select(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED])
+    return read.orderBy("_position", "own.doc_id").select("own.*")

@@ -14,7 +14,7 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES = 8192
+SLICES = 8192  # at least; many shards get 256 each
 SALTS = 64
 RECORD_BYTES = 16
 ADDED = ["size", "shard", "slot"]
@@ -65,17 +65,19 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     alone and the others share the rest. Columns named like an added one are
     replaced. An empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.drop(*ADDED).withColumn("size", F.octet_length(text).cast("long") + RECORD_BYTES).withColumn(
-        "_slice", F.pmod(F.xxhash64(text), F.lit(SLICES)).cast("int")).withColumn(
-        "_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    text, slices_of_texts = F.coalesce("text", F.lit("")), max(SLICES, 256 * shards)
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("own"),
+        (F.octet_length(text).cast("long") + RECORD_BYTES).alias("size"),
+        F.pmod(F.xxhash64(text), F.lit(slices_of_texts)).cast("int").alias("_slice"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("_salt"))
     cells = sized.groupBy("_slice", "_salt").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     slices = {row["_slice"]: row["bytes"] for row in cells.groupBy("_slice").agg(F.sum("bytes").alias("bytes")).collect()}
     share = sum(slices.values()) / shards
-    order = sorted(range(SLICES), key=lambda number: (slices.get(number, 0) <= share, number))
+    order = sorted(range(slices_of_texts), key=lambda number: (slices.get(number, 0) <= share, number))
     cuts = plan_cuts([slices.get(number, 0) for number in order], shards)
     shard_of = {number: bisect_right(cuts, place) for place, number in enumerate(order)}
-    table = F.split(F.lit(",".join(str(shard_of[number]) for number in range(SLICES))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(str(shard_of[number]) for number in range(slices_of_texts))), ",").cast("array<int>")
     shard = F.get(table, F.col("_slice"))
     earlier = lambda window: F.coalesce(F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     by_slice = cells.groupBy("_slice").agg(F.sum("rows").alias("rows")).select(
@@ -83,7 +85,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     starts = cells.withColumn("inner", earlier(Window.partitionBy("_slice").orderBy("_salt"))).join(
         by_slice, F.col("_slice") == F.col("_of")).select(
         F.col("_slice").alias("_a"), F.col("_salt").alias("_b"), (F.col("before") + F.col("inner")).alias("start"))
-    place = F.row_number().over(Window.partitionBy("_slice", "_salt").orderBy("doc_id")) - 1
+    place = F.row_number().over(Window.partitionBy("_slice", "_salt").orderBy("own.doc_id")) - 1
     placed = sized.withColumn("_place", place).join(starts, F.expr("_slice = _a AND _salt = _b"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ADDED]
-    return placed.select(*kept, "size", shard.alias("shard"), (F.col("start") + F.col("_place")).cast("long").alias("slot"))
+    return placed.select(
+        "own.*", "size", shard.alias("shard"), (F.col("start") + F.col("_place")).cast("long").alias("slot"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from reelspark.llm.bytebpe import load_tokenizer
 from reelspark.llm.neardup import pieces
@@ -48,6 +48,18 @@ def _cut_bytes(tokens: np.ndarray, cuts: np.ndarray) -> list[bytes]:
     return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def disputed_characters(pattern: str) -> regex.Pattern:
+    """The characters that are letters or numbers here but not to the tokenizer, whose Unicode version differs."""
+    library = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    # A letter makes one piece with the letter before it, and a number makes one piece with nothing.
+    pieces = lambda before, found: {p for p, _ in library.pre_tokenize_str(" ".join(before + c for c in found))}
+    letters, numbers = (regex.findall(rf"\p{{{kind}}}", every) for kind in "LN")
+    joined, apart = pieces("a", letters), pieces("!", numbers)
+    odd = [c for c in letters if "a" + c not in joined] + [c for c in numbers if "!" + c in apart]
+    return regex.compile(f"[{''.join(odd)}]" if odd else r"(?!)")
+
+
 class WordBpe:
     """Merges, vocabulary and split pattern of a BPE tokenizer file with word ends."""
 
@@ -61,6 +73,7 @@ class WordBpe:
         self.special = [token["content"] for token in spec["added_tokens"]]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(f"{pattern}| ")
+        self.disputed = disputed_characters(pattern)
         self.letters = {byte: letter for byte, letter in enumerate(byte_letters())}
         size = max(self.names) + 1
         self.rank, self.left, self.right = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -194,11 +207,11 @@ def encode_texts(bpe: WordBpe, texts: list[str], cache: WordCache) -> list[bytes
     plain = [not any(s in t for s in bpe.special) for t in texts]
     cut = [cut_words(t) if ok else [] for t, ok in zip(texts, plain, strict=True)]
     new = cache.unknown(set().union(*cut))
-    long = [w for w in new if len(w) > LONGEST_WORD]
-    new = [w for w in new if len(w) <= LONGEST_WORD]
+    unusual = [w for w in new if len(w) > LONGEST_WORD or bpe.disputed.search(w)]
+    new = list(set(new).difference(unusual))
     cache.update(zip(new, bpe.encode_pieces(new), strict=True))
     whole = lambda text: np.array(bpe.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    cache.update(zip(long, map(whole, long), strict=True))
+    cache.update(zip(unusual, map(whole, unusual), strict=True))
     return [b"".join(map(cache.__getitem__, words)) if ok else whole(t) for t, words, ok in zip(texts, cut, plain, strict=True)]
 
 
@@ -209,7 +222,8 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     for each input row: ``doc_id``, ``ids`` (little-endian uint32) and ``decoded``.
     Null and empty texts have no ids and decode to an empty text. The result equals
     the tokenizers library's without special tokens added; texts with the text of a
-    special token and words of over 512 characters take the library's own path. ``path`` must be readable on every executor.
+    special token, words of over 512 characters and words with characters whose class
+    Unicode versions dispute take the library's own path. ``path`` must be readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, cache = load_bpe(path), word_cache(path)

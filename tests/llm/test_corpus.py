@@ -58,6 +58,14 @@ def test_unusual_spacing_is_encoded_by_words():
     assert encode_texts(bpe, texts, WordCache(100)) == want
 
 
+def test_every_character_is_split_as_the_library_does():
+    bpe = WordBpe(tokenizer("word_bpe_49k.json"))
+    texts = [f"ab{chr(c)}c1{chr(c)} {chr(c)}!" for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x32000 or c % 97 == 0)]
+    found, want = encode_texts(bpe, texts, WordCache(10**6)), bpe.library.encode_batch(texts, add_special_tokens=False)
+    wrong = [hex(ord(t[2])) for t, f, w in zip(texts, found, want, strict=True) if np.frombuffer(f, "<u4").tolist() != w.ids]
+    assert wrong == []
+
+
 def test_record_files_round_trip(spark):
     path, folder = tokenizer("byte_bpe_50k.json"), shared_folder(spark, "records")
     texts = odd_texts(2000)
