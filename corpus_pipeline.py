@@ -28,9 +28,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     # Hashes from 2 ** 62 on stand for missing ids.
     stand_in = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    own = docs.withColumn("own_id", F.coalesce("doc_id", stand_in))
-    kept = near_duplicates(own.select(F.col("own_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("own_id"))
-    return own.join(kept, "own_id", "left_semi").dropDuplicates(["own_id", "text"]).select(*docs.columns)
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text", F.coalesce("doc_id", stand_in).alias("id"))
+    kept = near_duplicates(own.select(F.col("id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("id"))
+    return own.join(kept, "id", "left_semi").dropDuplicates(["id", "text"]).select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
