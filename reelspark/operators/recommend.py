@@ -288,6 +288,7 @@ def neighbor_recs(
     seen: DataFrame,
     catalog_mids: DataFrame | None,
     k: int = 10,
+    tie: float = 0.0,
 ) -> DataFrame:
     """Item-based lists: ``score(u, m) = sum(sim * r) / sum(sim)`` over rated neighbors.
 
@@ -295,6 +296,7 @@ def neighbor_recs(
     ``(uid, mid, score)`` per rated movie, ``seen`` every ``(uid, mid)`` the user
     must not be offered, ``catalog_mids`` the movies that may be offered (None for all). The
     join fans each rating out to at most the bounded neighbor count of its movie.
+    With a ``tie``, scores at most that far apart rank by movie id.
     """
     pairs = user_ratings.join(neighbors, "mid").select(
         "uid", F.col("neighbor").alias("cand"), "sim", F.col("score").alias("r")
@@ -307,8 +309,10 @@ def neighbor_recs(
     agg = agg.join(
         seen.select("uid", F.col("mid").alias("cand")).distinct(), ["uid", "cand"], "left_anti"
     )
-    # Means of equal ratings can differ in the last bit; such scores rank as ties, by movie id.
-    ranked = top_k(agg, ["uid"], [F.desc(F.round("score", 9)), F.asc("cand")], k)
+    if tie:
+        ranked = top_k_near_ties(agg, "uid", "score", "cand", k, tie)
+    else:  # means of equal ratings can differ in the last bit; such scores rank as ties, by movie id
+        ranked = top_k(agg, ["uid"], [F.desc(F.round("score", 9)), F.asc("cand")], k)
     return nest_ranked(ranked.withColumnRenamed("cand", "mid"))
 
 

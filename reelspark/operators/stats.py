@@ -135,13 +135,13 @@ def approx_score_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFram
     )
 
 
-def popular_share(ratings: DataFrame, share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``share`` of all ratings, with their counts.
+def popular_share(ratings: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Movies holding at least ``share`` of all ratings, with estimated counts, from one bounded sketch.
 
-    Per-movie counts are a partial aggregate (one row per movie and task
-    before the shuffle), so memory is bounded by the number of distinct
-    movies per task; the total is one scalar.
+    A task keeps at most ``tracked`` movies, whatever their number. The sketch is off by at most
+    3.5 / ``tracked`` of all ratings. A movie 5% below the share may appear, one 10% below never does.
     """
-    counts = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("n_est"))
-    total = ratings.count()
-    return counts.where(F.col("n_est") >= F.lit(share * total))
+    most = int(2 / share)
+    found = ratings.agg(F.count("mid").alias("total"), F.expr(f"approx_top_k(mid, {most}, {tracked})").alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= 0.95 * share * F.col("total")).select(
+        F.col("item").alias("mid"), F.col("count").alias("n_est"))

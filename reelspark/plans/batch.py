@@ -305,16 +305,24 @@ def new_user_recs_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_recommenders_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Four recommenders judged by the movies that users rated for the first time in the feed."""
-    rated = written(ratings(spark, folder).rows.select("uid", "mid"), "rated")
+    """Four recommenders judged by the movies that users rated for the first time in the feed.
+
+    Lists are made for the judged users only. Scores within 1e-9 rank by movie id in all of them.
+    """
+    rated = written(stats.latest_rating_per_pair(ratings_with_line(spark, folder)).select("uid", "mid", "score"), "rated")
     mids = catalog.catalog_ids(movies(spark, folder).rows).distinct()
     truth = written(evaluate.later_ratings(feed_ratings(spark, folder), rated, mids), "later-ratings")
     users = truth.select("uid").distinct()
-    made = {
-        "model": recs_exclude_seen_query, "item": item_based_recs_query, "content": content_user_recs_query,
-    }
+    known = rated.join(users, "uid", "left_semi")
+    seen, tie = known.select("uid", "mid"), recommend.SCORE_TIE
+    vectors = read_table(spark, folder, "movie_vectors")
+    near = recommend.item_neighbors(vectors, 20)
     lists = {
-        method: evaluate.ranked_rows(query(spark, folder).join(users, "uid", "left_semi")) for method, query in made.items()
+        "model": recommend.top_k_scores(
+            recommend.model_users(read_table(spark, folder, "user_vectors"), users), recommend.catalog_vectors(vectors, mids), 10,
+            exclude_pairs=seen, most_rows=(users.count(), vectors.count()), tie=tie).select("uid", "rank", "mid"),
+        "item": evaluate.ranked_rows(recommend.neighbor_recs(near, known, seen, mids, 10, tie)),
+        "content": evaluate.ranked_rows(content.content_user_recs(content_similar_query(spark, folder), known, 10, tie)),
+        "popular": evaluate.popular_unseen(users, ratings(spark, folder).rows, evaluate.popularity_ranks(ratings(spark, folder).rows, mids)),
     }
-    lists["popular"] = evaluate.popular_unseen(users, rated, evaluate.popularity_ranks(rated, mids))
     return evaluate.judge_lists(lists, truth)

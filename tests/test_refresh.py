@@ -141,3 +141,31 @@ def test_refresh_replaces_all_tables_or_none(spark, data_root, monkeypatch):
     with pytest.raises(ZeroDivisionError):
         jobs.refresh_recommender(spark, folder, store)
     assert {table: store.paths(table) for table in tables} == before
+
+
+def test_recommenders_are_compared_by_plain_rules(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = {r.method: tuple(r)[1:] for r in batch.compare_recommenders_query(spark, folder).collect()}
+    catalog = {r.mid for r in batch.catalog_ids_query(spark, folder).collect()}
+    pairs = [(r.uid, r.mid) for r in batch.ratings(spark, folder).rows.collect()]
+    order = sorted(((-n, m) for m, n in Counter(m for _, m in pairs if m in catalog).items()))
+    seen, truth = defaultdict(set), defaultdict(set)
+    for uid, mid in pairs:
+        seen[uid].add(mid)
+    for r in batch.feed_ratings(spark, folder).collect():
+        if r.uid in seen and r.mid in catalog and r.mid not in seen[r.uid]:
+            truth[r.uid].add(r.mid)
+    users = {r.uid: np.array(r.features) for r in read_table(spark, folder, "user_vectors").collect()}
+    items = {r.mid: np.array(r.features) for r in read_table(spark, folder, "movie_vectors").collect() if r.mid in catalog}
+    lists = {"model": {}, "popular": {u: [m for _, m in order if m not in seen[u]][:10] for u in truth}}
+    for uid in truth.keys() & users.keys():
+        scores = ((round(-float(users[uid] @ v), 9), m) for m, v in items.items() if m not in seen[uid])
+        lists["model"][uid] = [m for s, m in sorted(scores) if s < 0][:10]
+    for method, query in (("item", batch.item_based_recs_query), ("content", batch.content_user_recs_query)):
+        lists[method] = {r.uid: [e.mid for e in r.recs] for r in query(spark, folder).collect() if r.uid in truth}
+    gain = lambda ranks: sum(1 / math.log2(r + 1) for r in ranks)
+    for method, found in lists.items():
+        found = {u: [r for r, m in enumerate(mids, 1) if m in truth[u]] for u, mids in found.items() if mids}
+        recall = sum(len(h) / len(truth[u]) for u, h in found.items()) / len(truth)
+        ndcg = sum(gain(h) / gain(range(1, min(10, len(truth[u])) + 1)) for u, h in found.items()) / len(truth)
+        assert got[method] == pytest.approx((len(truth), len(found), sum(map(len, found.values())), recall, ndcg)), method
