@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -25,6 +24,7 @@ from reelspark.llm.neardup import pieces
 from reelspark.llm.storage import stored
 
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, tokens BINARY, part INT, number BIGINT"
+PACKED = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, tokens BINARY, sequence_id BIGINT, offset BIGINT"
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:
@@ -138,13 +138,16 @@ def pack_documents(docs: DataFrame, path: str, size: int = 1024, end: int = 2) -
     of_length = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = place_lengths(plan_sequences(of_length, size))
 
-    @F.pandas_udf("tokens BINARY, sequence_id BIGINT, offset BIGINT")
-    def place(length: pd.Series, number: pd.Series, tokens: pd.Series) -> pd.DataFrame:
-        sequence, offset = find_places(places, length.to_numpy(), number.to_numpy())
-        wide = [np.frombuffer(t, f"<u{len(t) // n}").astype("<u4").tobytes() for t, n in zip(tokens, length, strict=True)]
-        return pd.DataFrame({"tokens": wide, "sequence_id": sequence, "offset": offset})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            length, tokens = batch["length"].to_numpy(), batch["tokens"].to_pylist()
+            wide = [np.frombuffer(t, f"<u{len(t) // n}").astype("<u4").tobytes() for t, n in zip(tokens, length.tolist(), strict=True)]
+            sequence, offset = find_places(places, length, batch["number"].to_numpy())
+            yield pa.record_batch(
+                [*(batch[c] for c in ("doc_id", "piece", "start", "length")), pa.array(wide, pa.binary()), pa.array(sequence), pa.array(offset)],
+                names=[c.split()[0] for c in PACKED.split(", ")])
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    found = cut.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("number"), "tokens"))
-    return found.select("doc_id", "piece", "start", "length", "place.*")
+    return cut.join(before, ["part", "length"]).select(
+        "doc_id", "piece", "start", "length", "tokens", (F.col("before") + F.col("number")).alias("number")).mapInArrow(place, PACKED)
