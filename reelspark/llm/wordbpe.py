@@ -48,7 +48,7 @@ def _cut_bytes(tokens: np.ndarray, cuts: np.ndarray) -> list[bytes]:
     return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def disputed_characters(pattern: str) -> regex.Pattern:
+def disputed_characters(pattern: str) -> frozenset[str]:
     """The characters that are letters or numbers here but not to the tokenizer, whose Unicode version differs."""
     library = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
@@ -56,8 +56,7 @@ def disputed_characters(pattern: str) -> regex.Pattern:
     pieces = lambda before, found: {p for p, _ in library.pre_tokenize_str(" ".join(before + c for c in found))}
     letters, numbers = (regex.findall(rf"\p{{{kind}}}", every) for kind in "LN")
     joined, apart = pieces("a", letters), pieces("!", numbers)
-    odd = [c for c in letters if "a" + c not in joined] + [c for c in numbers if "!" + c in apart]
-    return regex.compile(f"[{''.join(odd)}]" if odd else r"(?!)")
+    return frozenset([*(c for c in letters if "a" + c not in joined), *(c for c in numbers if "!" + c in apart)])
 
 
 class WordBpe:
@@ -207,7 +206,7 @@ def encode_texts(bpe: WordBpe, texts: list[str], cache: WordCache) -> list[bytes
     plain = [not any(s in t for s in bpe.special) for t in texts]
     cut = [cut_words(t) if ok else [] for t, ok in zip(texts, plain, strict=True)]
     new = cache.unknown(set().union(*cut))
-    unusual = [w for w in new if len(w) > LONGEST_WORD or bpe.disputed.search(w)]
+    unusual = [w for w in new if len(w) > LONGEST_WORD or not (w.isascii() or bpe.disputed.isdisjoint(w))]
     new = list(set(new).difference(unusual))
     cache.update(zip(new, bpe.encode_pieces(new), strict=True))
     whole = lambda text: np.array(bpe.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
