@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # loaders trim from both ends of a text field.
 ASCII_BLANKS = "".join(chr(code) for code in range(0x21))
 
+# Any character that the loaders don't trim.
+VISIBLE_TEXT = r"[^\x00-\x20]"
+
 # An optional sign followed by ASCII digits and nothing else (no white space).
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
@@ -31,7 +34,7 @@ def trim_blanks(col: Column | str) -> Column:
 def strip_trailing(col: Column | str, delimiter: str) -> Column:
     """Remove every trailing copy of a one-character delimiter."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rtrim(c, F.lit(delimiter))
+    return F.when(c.endswith(delimiter), F.rtrim(c, F.lit(delimiter))).otherwise(c)
 
 
 def split_fields(col: Column | str, delimiter: str) -> Column:
@@ -46,13 +49,9 @@ def parse_int32(text: Column) -> Column:
 
 
 def parse_finite_double(text: Column) -> Column:
-    """Parse a trimmed decimal number; null for NaN, infinities and overflow."""
+    """Parse a trimmed decimal number; null for other text, such as NaN, and for overflow."""
     value = text.try_cast("double")
-    return F.when(
-        text.rlike(DECIMAL_TEXT) & value.isNotNull() & ~F.isnan(value)
-        & (F.abs(value) != F.lit(float("inf"))),
-        value,
-    )
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def words(col: Column | str) -> Column:

@@ -1,19 +1,21 @@
 """Exact top-k scoring with a factor model, without a row per (user, movie) pair.
 
 Scoring every user against every movie is a dense matrix product. Written as a
-cross join it produces one row per pair and drowns the shuffle; here both
-sides are cut into blocks of at most a few thousand vectors, each block is
-packed into a single row, and block pairs meet through an equi-join on
-``(query_block, item_block)``. Each block pair becomes one numpy matrix
-product inside ``mapInArrow`` that emits only the best ``k`` items of every
-query row (and some ties at the cut). A final ``row_number`` window keeps the
-global best ``k`` per query. Rows shipped per block pair are bounded by the
-block size, and the shuffle carries ``|Q| * item_blocks + |I| * query_blocks``
-vectors instead of ``|Q| * |I|`` pairs.
-
-The same kernel serves three jobs: dot-product recommendations (optionally
+cross join it produces one row per pair and drowns the shuffle. Here both sides
+are cut into blocks of at most a few thousand vectors, each packed into a single
+row. A block of queries is sent once, to one task, and all blocks of items pass
+by it one after the other inside ``mapInArrow``. The shuffle carries
+``|Q| + |I| * query_blocks`` vectors, a task holds one block of each side, and
+only the final ``k`` items of every query leave it.
+
+What a query has found so far prunes the rest: an item must beat its ``k``-th
+best score. As a dot product is at most the product of both lengths, the items
+of a block are scored in falling order of length, for as long as a query is left
+that they could still satisfy.
+
+The same search serves three jobs: dot-product recommendations (optionally
 leaving out pairs a user already rated), cosine nearest neighbours of movie
-vectors (leaving out each movie itself), and model evaluation helpers.
+vectors (leaving out each movie itself), and lists for judging recommenders.
 """
 
 from __future__ import annotations
@@ -25,26 +27,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from reelspark.operators.ranking import nest_ranked, top_k, top_k_near_ties
 
 DEFAULT_BLOCK_ROWS = 2048
+LEAST_BLOCK_ROWS = 256
+FIRST_STRIP = 128
+STRIP = 1024
 NEAR_TIE = 1e-12
 SCORE_TIE = 1e-9
 
-CANDIDATE_SCHEMA = "qid BIGINT, iid BIGINT, score DOUBLE"
+PACK = "array<struct<id:bigint,features:{}>>"
+PAIRS = "array<struct<qid:bigint,iid:bigint>>"
+RANKED_SCHEMA = "qid BIGINT, rank INT, iid BIGINT, score DOUBLE"
 
 
 def _block_of(col: str, n_blocks: int):
     return F.pmod(F.xxhash64(F.col(col).cast("long")), F.lit(n_blocks)).cast("int")
 
 
-def _n_blocks(rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(rows / block_rows))
-
-
 def _unpack(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, matrix) from one packed list<struct<id, features: list<float>>> value."""
+    """(ids, matrix) from one packed list<struct<id, features>> value."""
     id_array, feats = blocks.flatten()
     ids = id_array.to_numpy(zero_copy_only=False).astype(np.int64)
     flat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -78,106 +82,106 @@ def row_top_k(scores: np.ndarray, valid: np.ndarray, k: int, tie: float = 0.0) -
     return np.nonzero(keep)
 
 
-def _kernel(k: int, cosine: bool, among_themselves: bool, above: float, tie: float):
-    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Place of each entry, from 0, among those of its row; ``rows`` ascend."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
+class BestItems:
+    """The best items so far of every query in one block."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, above: float = 0.0, tie: float = 0.0):
+        self.ids, self.queries, self.k, self.above, self.tie = ids, queries, k, above, tie
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        self.floor = np.full(len(ids), above, np.float64)
+        self.rows, self.items, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.n_products = 0
+
+    def visit(self, ids: np.ndarray, items: np.ndarray, skip: tuple[np.ndarray, np.ndarray]) -> None:
+        """Score a block of items, all but the pairs of ids in ``skip``, until no query can gain from the rest."""
+        lengths = np.sqrt(np.einsum("ij,ij->i", items, items))
+        order = np.argsort(-lengths, kind="stable")
+        ids, items, lengths = ids[order], items[order], lengths[order]
+        skip_row, skip_col = _positions(self.ids, skip[0]), _positions(ids, skip[1])
+        known = (skip_row >= 0) & (skip_col >= 0)
+        skip_row, skip_col = skip_row[known], skip_col[known]
+        start, stop = 0, STRIP if len(self.rows) else FIRST_STRIP
+        while start < len(ids):
+            reach = self.lengths * lengths[start] * (1 + 1e-9)
+            waiting = np.flatnonzero(~(reach < self.floor))
+            if not len(waiting):
+                return
+            scores = self.queries[waiting] @ items[start:stop].T
+            self.n_products += scores.size
+            here = np.full(len(self.ids), -1)
+            here[waiting] = np.arange(len(waiting))
+            masked = (skip_col >= start) & (skip_col < stop) & (here[skip_row] >= 0)
+            scores[here[skip_row[masked]], skip_col[masked] - start] = -np.inf
+            row, col = np.divmod(np.flatnonzero(scores >= self.floor[waiting, None]), scores.shape[1])
+            found = scores[row, col]
+            fit = np.isfinite(found) & (found > self.above)
+            if fit.any():
+                self._add(waiting[row[fit]], ids[start + col[fit]], found[fit])
+            start, stop = stop, stop + STRIP
+
+    def _add(self, rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        """Keep the ``k`` best of old and new; of scores within ``tie`` of the last one, the ``k`` smallest ids."""
+        rows, items, scores = (np.concatenate(p) for p in ((self.rows, rows), (self.items, items), (self.scores, scores)))
+        order = np.lexsort((items, -scores, rows))
+        rows, items, scores = rows[order], items[order], scores[order]
+        place = _places(rows)
+        last = np.flatnonzero(place == self.k - 1)
+        cut = np.full(len(self.ids), -np.inf)
+        cut[rows[last]] = scores[last]
+        keep = place < self.k
+        if self.tie:
+            level = np.flatnonzero(np.abs(scores - cut[rows]) <= self.tie)
+            level = level[np.lexsort((items[level], rows[level]))]
+            keep[level] = _places(rows[level]) < self.k
+        self.rows, self.items, self.scores = rows[keep], items[keep], scores[keep]
+        self.floor = np.maximum(self.above, cut - self.tie)
+
+    def ranked(self) -> pa.RecordBatch:
+        """The ``k`` best of each query with ranks from 1; scores at most ``tie`` apart rank by item id."""
+        order = np.lexsort((self.items, -self.scores, self.rows))
+        rows, items, scores = self.rows[order], self.items[order], self.scores[order]
+        drop = (np.diff(rows, prepend=-1) > 0) | (-np.diff(scores, prepend=np.inf) > self.tie)
+        order = np.lexsort((items, np.cumsum(drop)))
+        place = _places(rows)
+        order, place = order[place < self.k], place[place < self.k]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[rows[order]]), pa.array(place + 1, pa.int32()), pa.array(items[order]), pa.array(scores[order])],
+            names=["qid", "rank", "iid", "score"])
+
+
+def _search(k: int, cosine: bool, among_themselves: bool, above: float, tie: float):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per group: its queries, then every block of items, each behind the pairs to skip in it."""
+        group = best = None
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+        skip = nothing
         for batch in batches:
-            q_col, i_col, s_col = batch.column("q"), batch.column("i"), batch.column("seen")
             for row in range(batch.num_rows):
-                q_ids, q = _unpack(q_col[row].values)
-                i_ids, items = _unpack(i_col[row].values)
-                if len(q_ids) == 0 or len(i_ids) == 0:
+                if batch.column("grp")[row].as_py() != group:
+                    if best is not None:
+                        yield best.ranked()
+                    group, best, skip = batch.column("grp")[row].as_py(), None, nothing
+                pairs = batch.column("seen")[row]
+                if pairs.is_valid:
+                    skip = tuple(ids.to_numpy(zero_copy_only=False) for ids in pairs.values.flatten())
                     continue
-                scores = q @ items.T
+                ids, vectors = _unpack(batch.column("block")[row].values)
                 if cosine:
-                    qn = np.sqrt(np.einsum("ij,ij->i", q, q))
-                    inn = np.sqrt(np.einsum("ij,ij->i", items, items))
-                    scores = scores / qn[:, None] / inn[None, :]
-                valid = np.isfinite(scores) & (scores > above)
-                if among_themselves:
-                    valid &= q_ids[:, None] != i_ids[None, :]
-                seen = s_col[row]
-                if seen.is_valid and len(seen.values) > 0:
-                    su_array, sm_array = seen.values.flatten()
-                    su = su_array.to_numpy(zero_copy_only=False).astype(np.int64)
-                    sm = sm_array.to_numpy(zero_copy_only=False).astype(np.int64)
-                    r = _positions(q_ids, su)
-                    c = _positions(i_ids, sm)
-                    hit = (r >= 0) & (c >= 0)
-                    valid[r[hit], c[hit]] = False
-                sides = [(q_ids, i_ids, scores, valid)]
-                if batch.column("both_ways")[row].as_py():
-                    sides.append((i_ids, q_ids, scores.T, valid.T))
-                for ids, others, found, allowed in sides:
-                    r_idx, c_idx = row_top_k(found, allowed, k, tie)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[r_idx]), pa.array(others[c_idx]), pa.array(found[r_idx, c_idx])],
-                        names=["qid", "iid", "score"],
-                    )
-
-    return score_blocks
-
-
-def blocked_candidates(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    *,
-    query_key: str = "uid",
-    item_key: str = "mid",
-    cosine: bool = False,
-    among_themselves: bool = False,
-    above: float = 0.0,
-    exclude_pairs: DataFrame | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    most_rows: tuple[int, int] | None = None,
-    tie: float = 0.0,
-) -> DataFrame:
-    """Per query id, a superset of its best ``k`` items: ``(qid, iid, score)``.
-
-    ``queries`` and ``items`` hold one row per id with a ``features`` array;
-    ``exclude_pairs`` (``query_key``, ``item_key``) lists pairs never to score.
-    ``among_themselves`` says that both sides are the same vectors: none is compared with
-    itself, and two blocks meet once for both directions. ``most_rows`` bounds the rows of both sides where counting them is expensive.
-    Every query keeps its best items per item block, at most ``2 * k``, so a final
-    ``top_k`` is exact. Only scores larger than ``above`` count, and scores within
-    ``tie`` of each other count as equal.
-    """
-    n_queries, n_items = most_rows or (queries.count(), items.count())
-    qb, ib = _n_blocks(n_queries, block_rows), _n_blocks(n_items, block_rows)
-
-    def pack(df: DataFrame, key: str, name: str, n: int) -> DataFrame:
-        return df.groupBy(_block_of(key, n).alias(f"{name}block")).agg(
-            F.sort_array(F.collect_list(F.struct(
-                F.col(key).cast("long").alias("id"),
-                "features",
-            ))).alias(name)
-        )
+                    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+                if batch.column("step")[row].as_py() < 0:
+                    best = BestItems(ids, vectors, k, above, tie)
+                elif best is not None:
+                    best.visit(ids, vectors, (ids, ids) if among_themselves else skip)
+                    skip = nothing
+        if best is not None:
+            yield best.ranked()
 
-    q_rows = pack(queries, query_key, "q", qb).select(
-        "qblock", F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("iblock"), "q"
-    )
-    i_rows = pack(items, item_key, "i", ib).select(
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qblock"), "iblock", "i"
-    )
-    if among_themselves:
-        q_rows, i_rows = q_rows.where("qblock <= iblock"), i_rows.where("qblock <= iblock")
-    pairs = q_rows.join(i_rows, ["qblock", "iblock"])
-    if exclude_pairs is not None:
-        seen = exclude_pairs.select(
-            F.col(query_key).cast("long").alias("qid"), F.col(item_key).cast("long").alias("iid")
-        ).distinct()
-        seen = seen.groupBy(
-            _block_of("qid", qb).alias("qblock"), _block_of("iid", ib).alias("iblock")
-        ).agg(F.collect_list(F.struct("qid", "iid")).alias("seen"))
-        pairs = pairs.join(seen, ["qblock", "iblock"], "left")
-    else:
-        pairs = pairs.withColumn(
-            "seen", F.lit(None).cast("array<struct<qid:bigint,iid:bigint>>")
-        )
-    both_ways = (F.lit(among_themselves) & (F.col("qblock") < F.col("iblock"))).alias("both_ways")
-    return pairs.select("q", "i", "seen", both_ways).mapInArrow(
-        _kernel(k, cosine, among_themselves, above, tie), CANDIDATE_SCHEMA
-    )
+    return search
 
 
 def top_k_scores(
@@ -197,21 +201,36 @@ def top_k_scores(
 ) -> DataFrame:
     """Exact ``k`` best scores larger than ``above`` per query: ``(query_key, rank, item_key, score)``.
 
-    Order is score descending, then item id ascending; ranks start at 1. Scores
-    within ``tie`` of each other rank by item id.
+    ``queries`` and ``items`` hold one row per id with a ``features`` array. Order is
+    score descending, then item id ascending; ranks start at 1. Scores within ``tie``
+    of each other rank by item id. ``exclude_pairs`` (``query_key``, ``item_key``) lists
+    pairs never to score. ``among_themselves`` says that both sides are the same vectors,
+    none of which is compared with itself. ``most_rows`` bounds the rows of both sides
+    where counting them is expensive.
     """
-    cands = blocked_candidates(
-        queries, items, k, query_key=query_key, item_key=item_key, cosine=cosine,
-        among_themselves=among_themselves, exclude_pairs=exclude_pairs, block_rows=block_rows, most_rows=most_rows,
-        above=above, tie=tie,
-    )
-    if tie:
-        ranked = top_k_near_ties(cands, "qid", "score", "iid", k, tie)
-    else:
-        ranked = top_k(cands, ["qid"], [F.desc("score"), F.asc("iid")], k)
-    return ranked.select(
-        F.col("qid").alias(query_key), "rank", F.col("iid").alias(item_key), "score"
-    )
+    n_queries, n_items = most_rows or (queries.count(), items.count())
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, math.ceil(n_queries / block_rows), min(tasks, n_queries // LEAST_BLOCK_ROWS))
+    blocks = max(1, math.ceil(n_items / block_rows))
+    single = all(isinstance(df.schema["features"].dataType.elementType, FloatType) for df in (queries, items))
+    features = "array<float>" if single else "array<double>"
+
+    def pack(df: DataFrame, key: str, n: int) -> DataFrame:
+        vector = F.struct(F.col(key).cast("long").alias("id"), F.col("features").cast(features).alias("features"))
+        return df.groupBy(_block_of(key, n).alias("part")).agg(F.collect_list(vector).alias("block"))
+
+    no_pairs, no_block = F.lit(None).cast(PAIRS).alias("seen"), F.lit(None).cast(PACK.format(features)).alias("block")
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp")
+    rows = pack(queries, query_key, groups).select(F.col("part").alias("grp"), F.lit(-1).alias("step"), "block", no_pairs)
+    rows = rows.unionAll(pack(items, item_key, blocks).select(every_group, (2 * F.col("part") + 1).alias("step"), "block", no_pairs))
+    if exclude_pairs is not None:
+        pairs = exclude_pairs.select(F.col(query_key).cast("long").alias("qid"), F.col(item_key).cast("long").alias("iid")).distinct()
+        seen = pairs.groupBy(_block_of("qid", groups).alias("grp"), (2 * _block_of("iid", blocks)).alias("step")).agg(
+            F.collect_list(F.struct("qid", "iid")).alias("seen"))
+        rows = rows.unionAll(seen.select("grp", "step", no_block, "seen"))
+    ranked = rows.repartitionById(groups, F.col("grp")).sortWithinPartitions("grp", "step").mapInArrow(
+        _search(k, cosine, among_themselves, above, tie), RANKED_SCHEMA)
+    return ranked.select(F.col("qid").alias(query_key), "rank", F.col("iid").alias(item_key), "score")
 
 
 def nonzero_vectors(vectors: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import (
+    VISIBLE_TEXT,
     parse_finite_double,
     parse_int32,
     split_fields,
@@ -43,11 +44,16 @@ class Loaded(NamedTuple):
     parsed: DataFrame
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """Reason text of the first failed check, or null when all pass."""
-    expr = None
-    for failed, reason in checks:
-        expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
+def _first_failure(fewest: int, required: list[str]) -> Column:
+    """Reason text of the first failed check, or null when all pass.
+
+    A line needs ``fewest`` fields and a value in each of the ``required`` columns. A
+    blank line has a single field, so only short lines are searched for text.
+    """
+    blank = F.when(F.col("line").rlike(VISIBLE_TEXT), "too few fields").otherwise("blank line")
+    expr = F.when(F.col("_n") < fewest, blank)
+    for name in required:
+        expr = expr.when(F.col(name).isNull(), F.lit(f"bad {name}"))
     return expr
 
 
@@ -63,15 +69,16 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
-def _materialize(df: DataFrame, *columns: Column) -> DataFrame:
-    """Evaluate the parsed columns once per line, next to ``line_id`` and ``line``.
+def _parse(df: DataFrame, fewest: int, required: list[str], *columns: Column) -> DataFrame:
+    """Evaluate the parsed columns once per line, next to ``line_id``, ``line`` and the ``reason`` for a rejection.
 
     The columns pass through a one-element ``inline``, which the optimizer
-    does not push filters through: the accept/reject filters then test the
-    computed values instead of re-splitting and re-parsing the line for
+    does not push filters through: the reason and the accept/reject filters then
+    test the computed values instead of re-splitting and re-parsing the line for
     every reference.
     """
-    return df.select("line_id", "line", F.inline(F.array(F.struct(*columns))))
+    values = df.select("line_id", "line", F.inline(F.array(F.struct(F.size("_f").alias("_n"), *columns))))
+    return values.withColumn("reason", _first_failure(fewest, required)).drop("_n")
 
 
 def _finish(parsed: DataFrame, columns: list[str]) -> Loaded:
@@ -88,14 +95,8 @@ def load_movies(lines: DataFrame) -> Loaded:
     bits; the nine text fields are trimmed of U+0000..U+0020 and never null.
     """
     df = _split(lines, "^")
-    mid = parse_int32(_field(0))
-    reason = _first_failure([
-        (trim_blanks("line") == "", "blank line"),
-        (F.size("_f") < 10, "too few fields"),
-        (mid.isNull(), "bad mid"),
-    ])
-    parsed = _materialize(
-        df, reason.alias("reason"), mid.alias("mid"),
+    parsed = _parse(
+        df, 10, ["mid"], parse_int32(_field(0)).alias("mid"),
         *[trim_blanks(_field(i + 1)).alias(name) for i, name in enumerate(MOVIE_TEXT_COLUMNS)],
     )
     return _finish(parsed, MOVIE_COLUMNS)
@@ -108,19 +109,10 @@ def load_ratings(lines: DataFrame) -> Loaded:
     and must be a finite decimal number. There is no range check on scores.
     """
     df = _split(lines, ",")
-    uid, mid, ts = parse_int32(_field(0)), parse_int32(_field(1)), parse_int32(_field(3))
-    score = parse_finite_double(trim_blanks(_field(2)))
-    reason = _first_failure([
-        (trim_blanks("line") == "", "blank line"),
-        (F.size("_f") < 4, "too few fields"),
-        (uid.isNull(), "bad uid"),
-        (mid.isNull(), "bad mid"),
-        (score.isNull(), "bad score"),
-        (ts.isNull(), "bad timestamp"),
-    ])
-    parsed = _materialize(
-        df, reason.alias("reason"),
-        uid.alias("uid"), mid.alias("mid"), score.alias("score"), ts.alias("timestamp"),
+    parsed = _parse(
+        df, 4, RATING_COLUMNS,
+        parse_int32(_field(0)).alias("uid"), parse_int32(_field(1)).alias("mid"),
+        parse_finite_double(trim_blanks(_field(2))).alias("score"), parse_int32(_field(3)).alias("timestamp"),
     )
     return _finish(parsed, RATING_COLUMNS)
 
@@ -132,18 +124,10 @@ def load_tags(lines: DataFrame) -> Loaded:
     usually rejects the line. The tag is trimmed; an empty tag is kept as ''.
     """
     df = _split(lines, ",")
-    uid, mid, ts = parse_int32(_field(0)), parse_int32(_field(1)), parse_int32(_field(3))
-    reason = _first_failure([
-        (trim_blanks("line") == "", "blank line"),
-        (F.size("_f") < 4, "too few fields"),
-        (uid.isNull(), "bad uid"),
-        (mid.isNull(), "bad mid"),
-        (ts.isNull(), "bad timestamp"),
-    ])
-    parsed = _materialize(
-        df, reason.alias("reason"),
-        uid.alias("uid"), mid.alias("mid"), trim_blanks(_field(2)).alias("tag"),
-        ts.alias("timestamp"),
+    parsed = _parse(
+        df, 4, ["uid", "mid", "timestamp"],
+        parse_int32(_field(0)).alias("uid"), parse_int32(_field(1)).alias("mid"),
+        trim_blanks(_field(2)).alias("tag"), parse_int32(_field(3)).alias("timestamp"),
     )
     return _finish(parsed, TAG_COLUMNS)
 

@@ -86,3 +86,23 @@ def test_recs_diff_by_hand(spark):
     new = spark.createDataFrame([(1, [(2, 1.0), (3, 1.0)]), (3, [(7, 9.0)]), (4, [(8, 1.0)])], schema)
     assert sorted(map(tuple, recommend.recs_diff(old, new).collect())) == [
         (1, 2, 2, 1, 1, 1, True), (2, 1, 0, 0, 0, 1, True), (3, 1, 1, 1, 0, 0, False), (4, 0, 1, 0, 1, 0, True)]
+
+
+def test_short_vectors_are_skipped_without_changing_the_lists():
+    """Items of very different lengths, some repeated, in two blocks, with pairs to leave out."""
+    rng = np.random.default_rng(3)
+    queries, items = rng.integers(-8, 9, (60, 6)).astype(float), rng.integers(-8, 9, (6000, 6)).astype(float)
+    items[50:] /= 64.0
+    items[5] = items[17] = items[30]
+    ids, skip = rng.permutation(6000), (np.repeat(np.arange(60), 3), rng.integers(0, 6000, 180))
+    best = recommend.BestItems(np.arange(60), queries, 10)
+    for half in (slice(0, 3000), slice(3000, None)):
+        best.visit(ids[half], items[half], skip)
+    scores = queries @ items.T
+    scores[skip[0], np.argsort(ids)[skip[1]]] = -np.inf
+    want = []
+    for query, row in enumerate(scores):
+        order = [at for at in np.lexsort((ids, -row))[:10] if row[at] > 0]
+        want += [(query, rank, ids[at], row[at]) for rank, at in enumerate(order, 1)]
+    assert [tuple(r.values()) for r in best.ranked().to_pylist()] == want
+    assert best.n_products < 0.8 * scores.size
