@@ -2,11 +2,11 @@
 
 A self-join of the ratings on the user makes a row for every two movies a user
 rated, so one heavy user alone yields millions. Here the movies are cut into
-blocks and the users into slices. For two blocks, the co-ratings of one slice
-are counted in numpy into a dense strip of numbers, and the strips of all
-slices are added up as a stream, one strip in memory at a time. A movie with
-very many raters is spread over all slices, a user with very many movies over
-all blocks.
+blocks and the users into slices. The ratings of two blocks pass through one task,
+slice by slice, which adds up the co-ratings in a table of one number for every
+two movies. Only each movie's best neighbours leave it, so what is shuffled is the
+ratings, once per block, and never the counts. A movie with very many raters is
+spread over all slices, a user with very many movies over all blocks.
 """
 
 from __future__ import annotations
@@ -20,82 +20,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.ranking import top_k_near_ties
-from reelspark.operators.recommend import DEFAULT_BLOCK_ROWS, NEAR_TIE, row_top_k
+from reelspark.operators.recommend import DEFAULT_BLOCK_ROWS, LEAST_BLOCK_ROWS, NEAR_TIE, row_top_k
 from reelspark.operators.sparse import shared_weight
 from reelspark.sources.store import written
 
 PAIRS_PER_SLICE = 1 << 22
 STRIP_ROWS = 256
 
-ROSTER = "ARRAY<STRUCT<mid: INT, n: BIGINT>>"
-STRIP_SCHEMA = f"ablk INT, bblk INT, strip INT, a_movies {ROSTER}, b_movies {ROSTER}, counts BINARY"
 PAIR_SCHEMA = "mid INT, neighbor INT, n_both BIGINT, sim DOUBLE"
 
 
-def _roster(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ascending movie ids, numbers of raters) of one block."""
-    mids, raters = column[row].values.flatten()
-    return mids.to_numpy(zero_copy_only=False), raters.to_numpy(zero_copy_only=False)
-
-
-def _rated(column: pa.Array, row: int, mids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(positions in ``mids``, users, ones) of the ratings of one block and slice."""
-    rated, users = column[row].values.flatten()
-    at = np.searchsorted(mids, rated.to_numpy(zero_copy_only=False))
-    return at, users.to_numpy(zero_copy_only=False).astype(np.int64), np.ones(len(at))
-
-
-def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Co-rating counts of two blocks in one slice, in strips of ``STRIP_ROWS`` movies."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            a_mids, _ = _roster(batch.column("a_movies"), row)
-            b_mids, _ = _roster(batch.column("b_movies"), row)
-            counts = shared_weight(
-                *_rated(batch.column("a"), row, a_mids), *_rated(batch.column("b"), row, b_mids),
-                len(a_mids), len(b_mids)).astype(np.int64)
-            keys = batch.select(["ablk", "bblk", "a_movies", "b_movies"]).slice(row, 1)
-            for strip, start in enumerate(range(0, len(a_mids), STRIP_ROWS)):
-                part = counts[start:start + STRIP_ROWS]
-                if part.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [keys["ablk"], keys["bblk"], pa.array([strip], pa.int32()), keys["a_movies"], keys["b_movies"],
-                         pa.array([part.tobytes()], pa.binary())],
-                        names=["ablk", "bblk", "strip", "a_movies", "b_movies", "counts"])
-
-
-def _best_of_strips(k: int):
-    def best(strip: int, apart: bool, a: tuple, b: tuple, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows = slice(strip * STRIP_ROWS, (strip + 1) * STRIP_ROWS)
-        (a_mids, a_n), (b_mids, b_n) = (a[0][rows], a[1][rows]), b
-        both = counts.reshape(len(a_mids), len(b_mids))
-        sims = both / np.sqrt(a_n[:, None].astype(np.float64) * b_n[None, :])
-        valid = (both > 0) & (a_mids[:, None] != b_mids[None, :])
-        sides = [(a_mids, b_mids, both, sims, valid)]
-        if apart:
-            sides.append((b_mids, a_mids, both.T, sims.T, valid.T))
-        for mids, others, shared, scores, allowed in sides:
-            r, c = row_top_k(scores, allowed, k, NEAR_TIE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mids[r]), pa.array(others[c]), pa.array(shared[r, c]), pa.array(scores[r, c])],
-                names=["mid", "neighbor", "n_both", "sim"])
-
+class _BlockPair:
+    """Two blocks of movies with their numbers of raters, and the raters that they have in common so far."""
+
+    def __init__(self, first: int, second: int):
+        self.blocks = first, second
+        self.rosters: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held: tuple[int, tuple] | None = None
+        self.counts: np.ndarray | None = None
+
+    def take(self, part: int, entries: tuple[np.ndarray, np.ndarray]) -> None:
+        """The next row: first both rosters, then slice by slice the ratings of the first and the second block."""
+        same = self.blocks[0] == self.blocks[1]
+        if part < 0:
+            order = np.argsort(entries[0])
+            self.rosters += [(entries[0][order], entries[1][order])] * (2 if same else 1)
+        elif same:
+            self._count(entries, entries)
+        elif self.held and self.held[0] == part:
+            self._count(self.held[1], entries)
+        else:
+            self.held = part, entries
+
+    def _count(self, *sides: tuple[np.ndarray, np.ndarray]) -> None:
+        coded = []
+        for (mids, _), (rated, users) in zip(self.rosters, sides, strict=True):
+            coded += np.searchsorted(mids, rated), users, np.ones(len(users))
+        shared = shared_weight(*coded, *(len(mids) for mids, _ in self.rosters))
+        self.counts = shared if self.counts is None else np.add(self.counts, shared, out=self.counts)
+
+    def best(self, k: int) -> Iterator[pa.RecordBatch]:
+        """The nearest movies of either block in the other one."""
+        if self.counts is None:
+            return
+        yield from _best(*self.rosters, self.counts, k)
+        if self.blocks[0] != self.blocks[1]:
+            yield from _best(*reversed(self.rosters), self.counts.T, k)
+
+
+def _best(of: tuple, among: tuple, counts: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    others, n_others = among
+    for start in range(0, len(of[0]), STRIP_ROWS):
+        rows = slice(start, start + STRIP_ROWS)
+        mids, both = of[0][rows], counts[rows]
+        sims = both / np.sqrt(of[1][rows, None].astype(np.float64) * n_others)
+        r, c = row_top_k(sims, (both > 0) & (mids[:, None] != others), k, NEAR_TIE)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(mids[r], pa.int32()), pa.array(others[c], pa.int32()), pa.array(both[r, c].astype(np.int64)), pa.array(sims[r, c])],
+            names=["mid", "neighbor", "n_both", "sim"])
+
+
+def _add_up(k: int):
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums the strips of all slices, which arrive one after the other, and ranks each sum."""
-        key = held = total = None
+        pair = None
         for batch in batches:
             for row in range(batch.num_rows):
-                here = tuple(batch.column(c)[row].as_py() for c in ("ablk", "bblk", "strip"))
-                counts = np.frombuffer(batch.column("counts")[row].as_buffer(), np.int64)
-                if here == key:
-                    total += counts
-                    continue
-                if key is not None:
-                    yield from best(key[2], key[0] != key[1], *held, total)
-                key, total = here, counts.copy()
-                held = _roster(batch.column("a_movies"), row), _roster(batch.column("b_movies"), row)
-        if key is not None:
-            yield from best(key[2], key[0] != key[1], *held, total)
+                first, second, part = (batch.column(c)[row].as_py() for c in ("ablk", "bblk", "slice"))
+                if pair is None or pair.blocks != (first, second):
+                    if pair is not None:
+                        yield from pair.best(k)
+                    pair = _BlockPair(first, second)
+                pair.take(part, tuple(v.to_numpy(zero_copy_only=False) for v in batch.column("entries")[row].values.flatten()))
+        if pair is not None:
+            yield from pair.best(k)
 
     return add_up
 
@@ -114,21 +111,21 @@ def also_rated(
     """
     rated = written(ratings.select("uid", "mid").distinct(), "rated-pairs")
     movies = written(rated.groupBy("mid").agg(F.count(F.lit(1)).alias("n")), "rated-movies")
-    n_blocks = max(1, math.ceil(movies.count() / block_rows))
+    n_movies, tasks = movies.count(), int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(1, math.ceil(n_movies / block_rows), min(n_movies // LEAST_BLOCK_ROWS, math.ceil(math.sqrt(4 * tasks))))
     n_slices = max(1, math.ceil(rated.count() / slice_pairs))
     block = F.pmod(F.xxhash64("mid"), F.lit(n_blocks)).cast("int").alias("blk")
     part = F.pmod(F.xxhash64("uid"), F.lit(n_slices)).cast("int").alias("slice")
 
-    rosters = movies.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("mid", "n"))).alias("movies"))
-    packed = rated.groupBy(block, part).agg(F.collect_list(F.struct("mid", "uid")).alias("rated")).join(rosters, "blk")
-    later = F.explode(F.sequence(F.col("blk"), F.lit(n_blocks - 1)))
-    earlier = F.explode(F.sequence(F.lit(0), F.col("blk")))
-    left = packed.select(
-        "slice", F.col("blk").alias("ablk"), later.alias("bblk"), F.col("movies").alias("a_movies"), F.col("rated").alias("a"))
-    right = packed.select(
-        "slice", earlier.alias("ablk"), F.col("blk").alias("bblk"), F.col("movies").alias("b_movies"), F.col("rated").alias("b"))
-    strips = left.join(right, ["slice", "ablk", "bblk"]).mapInArrow(_count_slices, STRIP_SCHEMA)
-
-    keys = ["ablk", "bblk", "strip"]
-    found = strips.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_best_of_strips(k), PAIR_SCHEMA)
+    pack = lambda value: F.collect_list(F.struct(F.col("mid").cast("int").alias("mid"), F.col(value).cast("long").alias("n"))).alias("entries")
+    rosters = movies.groupBy(block).agg(pack("n")).select("blk", F.lit(-1).alias("slice"), "entries")
+    packed = rosters.unionByName(rated.groupBy(block, part).agg(pack("uid")))
+    later = F.explode(F.sequence(F.col("blk"), F.lit(n_blocks - 1))).alias("bblk")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("ablk")
+    first = packed.select(F.col("blk").alias("ablk"), later, "slice", F.lit(0).alias("side"), "entries")
+    second = packed.select(earlier, F.col("blk").alias("bblk"), "slice", F.lit(1).alias("side"), "entries").where("ablk < bblk")
+    number = F.expr("ablk + bblk * (bblk + 1) div 2").cast("int")
+    rows = first.unionByName(second).repartitionById(
+        min(n_blocks * (n_blocks + 1) // 2, 4 * tasks), number).sortWithinPartitions("ablk", "bblk", "slice", "side")
+    found = rows.select("ablk", "bblk", "slice", "entries").mapInArrow(_add_up(k), PAIR_SCHEMA)
     return top_k_near_ties(found, "mid", "sim", "neighbor", k, NEAR_TIE).select("mid", "rank", "neighbor", "n_both", "sim")
