@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -358,6 +358,30 @@ def explode_stored_recs(stored: DataFrame) -> DataFrame:
     )
 
 
+def explain_recs(stored: DataFrame, user_ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
+    """``(uid, rank, mid, because, weight)``: the rated movie that speaks most for each movie on the stored lists.
+
+    ``user_ratings`` is one ``(uid, mid, score)`` per rated movie. A rated movie speaks for
+    another one by the cosine of their vectors times its score; weights within 1e-9 of the
+    largest tie, and the smallest id wins. Without a weight above 1e-9 both columns are null.
+    A rating meets only the few movies on its own user's list, so the work follows the ratings.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    vectors = nonzero_vectors(movie_vectors).select(F.col("mid").cast("int").alias("mid"), "features", length.alias("length"))
+    listed = explode_stored_recs(stored).where("mid IS NOT NULL").select("uid", "rank", "mid")
+    reasons = user_ratings.where("score > 0").select(F.col("uid").cast("long").alias("uid"), "mid", "score")
+    reasons = reasons.join(listed.select("uid").distinct(), "uid", "left_semi").join(vectors, "mid").select(
+        "uid", F.col("mid").alias("because"), "score", F.col("features").alias("own"), F.col("length").alias("own_length"))
+    products = F.zip_with("features", "own", lambda a, b: a.cast("double") * b.cast("double"))
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / F.col("length") / F.col("own_length")
+    weighed = listed.join(vectors, "mid").join(reasons, "uid").where("because != mid").select(
+        "uid", "rank", "because", (cosine * F.col("score")).alias("weight")).where(F.col("weight") > SCORE_TIE)
+    most = F.max("weight").over(Window.partitionBy("uid", "rank"))
+    best = weighed.withColumn("most", most).where(F.col("weight") >= F.col("most") - SCORE_TIE)
+    first = best.groupBy("uid", "rank").agg(F.min(F.struct("because", "weight")).alias("first"))
+    return listed.join(first, ["uid", "rank"], "left").select("uid", "rank", "mid", "first.because", "first.weight")
+
+
 def recs_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per user in either table: list sizes, kept, added and dropped mids, and order change.
 

@@ -230,6 +230,12 @@ def rec_exposure_query(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.rec_exposure(read_table(spark, folder, "stored_recs"))
 
 
+def explain_recs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie on the stored lists, the movie the user rated that speaks most for it."""
+    latest = stats.latest_rating_per_pair(ratings_with_line(spark, folder)).select("uid", "mid", "score")
+    return recommend.explain_recs(read_table(spark, folder, "stored_recs"), latest, read_table(spark, folder, "movie_vectors"))
+
+
 def recs_refresh_diff_query(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recs_diff(read_table(spark, folder, "stored_recs"), nest_recs_query(spark, folder))
 

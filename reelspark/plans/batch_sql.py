@@ -195,6 +195,27 @@ SELECT * FROM (
   SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, line_id DESC)
          AS INTEGER) AS rank, mid, score, timestamp FROM latest) WHERE rank <= 20"""
 
+# The rated movie whose cosine to a listed movie, times its latest score, is largest.
+EXPLAIN_RECS_SQL = f"""WITH {_LOADED},
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid, mid
+                 ORDER BY timestamp DESC, line_id DESC) AS rn FROM ratings) WHERE rn = 1 AND score > 0),
+vectors AS (
+  SELECT mid, CAST(features AS DOUBLE[]) AS v FROM movie_vectors WHERE list_max(features) > 0 OR list_min(features) < 0),
+listed AS (
+  SELECT uid, rank, e.mid AS mid FROM (
+    SELECT uid, CAST(generate_subscripts(recs, 1) AS INTEGER) AS rank, unnest(recs) AS e FROM stored_recs)
+  WHERE e.mid IS NOT NULL),
+weighed AS (
+  SELECT l.uid, l.rank, r.mid AS because, list_cosine_similarity(a.v, b.v) * r.score AS weight
+  FROM listed l JOIN latest r ON r.uid = l.uid AND r.mid <> l.mid
+  JOIN vectors a ON a.mid = l.mid JOIN vectors b ON b.mid = r.mid),
+best AS (
+  SELECT uid, rank, min(because) AS because, arg_min(weight, because) AS weight FROM (
+    SELECT *, max(weight) OVER (PARTITION BY uid, rank) AS most FROM weighed WHERE weight > 1e-9)
+  WHERE weight >= most - 1e-9 GROUP BY uid, rank)
+SELECT l.uid, l.rank, l.mid, b.because, b.weight FROM listed l LEFT JOIN best b ON b.uid = l.uid AND b.rank = l.rank"""
+
 QUARANTINE_COUNT_SQL = f"""WITH {_LOADED}
 SELECT 'movies' AS source, count(*) AS n FROM movie_lines WHERE line_id NOT IN (SELECT line_id FROM movies)
 UNION ALL SELECT 'ratings', count(*) FROM rating_lines WHERE line_id NOT IN (SELECT line_id FROM ratings)

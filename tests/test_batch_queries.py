@@ -37,6 +37,7 @@ CASES = [
     (batch.top_k_per_user_query, batch_sql.TOP_K_PER_USER_SQL),
     (batch.explode_stored_recs_query, batch_sql.EXPLODE_STORED_RECS_SQL),
     (batch.rec_exposure_query, batch_sql.REC_EXPOSURE_SQL),
+    (batch.explain_recs_query, batch_sql.EXPLAIN_RECS_SQL),
     (batch.also_rated_query, batch_sql.ALSO_RATED_SQL),
     (batch.content_similar_bounded_query, batch_sql.CONTENT_SIMILAR_BOUNDED_SQL),
 ]
