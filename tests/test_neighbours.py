@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelspark.operators import recommend
 from reelspark.plans import batch
@@ -106,3 +107,12 @@ def test_short_vectors_are_skipped_without_changing_the_lists():
         want += [(query, rank, ids[at], row[at]) for rank, at in enumerate(order, 1)]
     assert [tuple(r.values()) for r in best.ranked().to_pylist()] == want
     assert best.n_products < 0.8 * scores.size
+
+
+def test_many_queries_meet_the_items_in_few_groups(spark):
+    """Every group is sent all items, so there must not be a group per block of queries."""
+    vector = F.array(F.lit(1.0), F.col("id").cast("double")).alias("features")
+    queries, items = (spark.range(1, n + 1).select(F.col("id").alias(key), vector) for n, key in ((6000, "uid"), (30, "mid")))
+    found = recommend.top_k_scores(queries, items, 2, block_rows=10)
+    assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert found.groupBy("rank", "mid").count().sort("rank").collect() == [(1, 30, 6000), (2, 29, 6000)]
