@@ -9,11 +9,12 @@ of the catalog, so a band's buckets keep their size; bands grow with them, so a
 pair at the threshold still meets in some band with probability 0.97. More
 similar pairs are found more often still.
 
-Candidates are never written out as rows. Movies are grouped by
-``(band, signature)``; a large bucket is cut into sub-blocks of bounded size,
-sub-block pairs meet in an equi-join and each pair is one numpy matrix product
-that emits only pairs whose exact cosine clears the threshold. A pair found in
-several bands is kept once.
+A vector travels once per band, so buckets hold about two thousand movies, which keeps
+the bands few. Candidates are never written out as rows: movies are grouped by
+``(band, signature)``, a large bucket is cut into sub-blocks of bounded size, and each
+pair of sub-blocks is one numpy matrix product that emits only pairs whose exact
+cosine clears the threshold. Movies carry the signatures of all bands along, and a
+pair is emitted only in the first band that it shares.
 """
 
 from __future__ import annotations
@@ -29,11 +30,10 @@ from pyspark.sql import functions as F
 from reelspark.operators.recommend import DEFAULT_BLOCK_ROWS, nonzero_vectors
 from reelspark.sources.store import written
 
-BUCKET_MOVIES = 16
+BUCKET_MOVIES = 2048
 FOUND = 0.97
 SEED = 20240611
 
-SIGNATURE_SCHEMA = "mid BIGINT, features ARRAY<DOUBLE>, sigs ARRAY<BIGINT>"
 PAIR_SCHEMA = "mid BIGINT, neighbor BIGINT, sim DOUBLE"
 
 
@@ -67,36 +67,30 @@ def _signature_kernel(bands: int, bits: int, seed: int):
                 planes[dim] = _hyperplanes(dim, bands, bits, seed)
             bits_set = (x @ planes[dim] >= 0).reshape(batch.num_rows, bands, bits)
             sigs = (bits_set.astype(np.int64) * weights).sum(axis=2)
-            unit = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), dim).cast(pa.list_(pa.float64()))
-            sig_lists = pa.FixedSizeListArray.from_arrays(pa.array(sigs.ravel()), bands).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(mids), unit, sig_lists], names=["mid", "features", "sigs"])
+            sig_lists = pa.FixedSizeListArray.from_arrays(pa.array(sigs.ravel(), pa.int32()), bands).cast(pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(mids), feats, sig_lists], names=["mid", "features", "sigs"])
 
     return sign
 
 
-def _unpack(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    id_array, feats = block.flatten()
-    ids = id_array.to_numpy(zero_copy_only=False).astype(np.int64)
-    flat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return ids, flat.reshape(len(ids), flat.size // max(len(ids), 1))
-
-
-def _pair_kernel(threshold: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a_col, b_col = batch.column("a"), batch.column("b")
-            for row in range(batch.num_rows):
-                a_ids, a = _unpack(a_col[row].values)
-                b_ids, b = _unpack(b_col[row].values)
-                if len(a_ids) == 0 or len(b_ids) == 0:
-                    continue
-                sims = a @ b.T
-                keep = (sims >= threshold) & (a_ids[:, None] < b_ids[None, :])
-                r_idx, c_idx = np.nonzero(keep)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(a_ids[r_idx]), pa.array(b_ids[c_idx]), pa.array(sims[r_idx, c_idx])],
-                    names=["mid", "neighbor", "sim"],
-                )
+def _pairs_of(threshold: float):
+    def verify(members: pa.Table) -> pa.Table:
+        """The similar pairs of one sub-block, or between two, that no earlier band has brought together."""
+        members = members.combine_chunks()
+        mids, sub = members["mid"].to_numpy(), members["sub"].to_numpy()
+        band, low, high = (members[c][0].as_py() for c in ("band", "low", "high"))
+        vectors, sigs = (members[c].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(mids), -1) for c in ("features", "sigs"))
+        vectors = vectors.astype(np.float64)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        first, second = np.flatnonzero(sub == low), np.flatnonzero(sub == high)
+        sims = vectors[first] @ vectors[second].T
+        r, c = np.nonzero(sims >= threshold)
+        a, b, sims = first[r], second[c], sims[r, c]
+        new = mids[a] < mids[b] if low == high else mids[a] != mids[b]
+        for earlier in range(band):
+            new &= sigs[a, earlier] != sigs[b, earlier]
+        a, b = mids[a[new]], mids[b[new]]
+        return pa.table({"mid": np.minimum(a, b), "neighbor": np.maximum(a, b), "sim": sims[new]})
 
     return verify
 
@@ -114,27 +108,18 @@ def similar_pairs(
     are a high-probability subset of all pairs above the threshold. All-zero
     vectors take no part.
     """
-    vectors = nonzero_vectors(movie_vectors).select(
-        F.col("mid").cast("long").alias("mid"), F.col("features").cast("array<double>").alias("features")
-    )
+    vectors = nonzero_vectors(movie_vectors).select(F.col("mid").cast("long").alias("mid"), "features")
     bands, bits = band_plan(movie_vectors.count(), threshold)
-    hashed = written(vectors.mapInArrow(_signature_kernel(bands, bits, seed), SIGNATURE_SCHEMA), "signatures")
-    signed = hashed.select("mid", "features", F.posexplode("sigs").alias("band", "sig"))
-    # A bucket of one movie holds no pair, so its vector need not travel.
+    schema = f"mid BIGINT, features {vectors.schema['features'].dataType.simpleString()}, sigs ARRAY<INT>"
+    hashed = written(vectors.mapInArrow(_signature_kernel(bands, bits, seed), schema), "signatures")
+    signed = hashed.select("mid", "features", "sigs", F.posexplode("sigs").alias("band", "sig"))
+    # There are far fewer buckets than movies. One of a single movie holds no pair, so its vector need not travel.
     sizes = signed.groupBy("band", "sig").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
         "band", "sig", F.ceil(F.col("n") / F.lit(block_rows)).cast("int").alias("n_sub"))
-    members = signed.join(sizes, ["band", "sig"]).withColumn(
-        "sub", F.pmod(F.xxhash64("mid"), F.col("n_sub")).cast("int")
-    )
-    packed = members.groupBy("band", "sig", "sub", "n_sub").agg(
-        F.collect_list(F.struct(F.col("mid").alias("id"), "features")).alias("v")
-    )
-    others = F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))
-    left = packed.select("band", "sig", F.col("sub").alias("asub"), others.alias("bsub"), F.col("v").alias("a"))
-    right = packed.select("band", "sig", others.alias("asub"), F.col("sub").alias("bsub"), F.col("v").alias("b"))
-    found = left.join(right, ["band", "sig", "asub", "bsub"]).select("a", "b").mapInArrow(
-        _pair_kernel(threshold), PAIR_SCHEMA
-    )
+    members = signed.join(F.broadcast(sizes), ["band", "sig"]).withColumn("sub", F.pmod(F.xxhash64("mid"), F.col("n_sub")).cast("int"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).select(
+        "band", "sig", F.least("sub", "other").alias("low"), F.greatest("sub", "other").alias("high"), "sub", "mid", "features", "sigs")
+    found = met.groupBy("band", "sig", "low", "high").applyInArrow(_pairs_of(threshold), PAIR_SCHEMA)
     pairs = found.groupBy("mid", "neighbor").agg(F.max("sim").alias("sim"))
     return pairs.select(
         F.col("mid").cast("int").alias("mid"), F.col("neighbor").cast("int").alias("neighbor"), "sim"

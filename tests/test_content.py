@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelspark.operators import content
+from reelspark.operators import content, similar
 from reelspark.plans import batch, batch_sql
 from reelspark.sources.tables import read_table
 
@@ -78,3 +79,12 @@ def test_approx_similar_movies_recall_and_exact_sims(spark, small):
         assert exact >= 0.75 and abs(r.sim - exact) <= 1e-6
     if truth:
         assert len(set(keys) & set(truth)) >= 0.9 * len(truth)
+
+
+def test_bands_stay_few_and_cut_buckets_give_each_pair_once(spark, small):
+    bands, bits = similar.band_plan(2_000_000, 0.8)
+    assert bands < 50 and 1 - (1 - (1 - math.acos(0.8) / math.pi) ** bits) ** bands >= 0.97
+    vectors = read_table(spark, small, "movie_vectors")
+    pairs = lambda **cut: sorted((r.mid, r.neighbor) for r in similar.similar_pairs(vectors, 0.5, **cut).collect())
+    whole = pairs()
+    assert whole and len(set(whole)) == len(whole) and pairs(block_rows=7) == whole
