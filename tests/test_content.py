@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelspark.operators import content, similar
@@ -88,3 +89,13 @@ def test_bands_stay_few_and_cut_buckets_give_each_pair_once(spark, small):
     pairs = lambda **cut: sorted((r.mid, r.neighbor) for r in similar.similar_pairs(vectors, 0.5, **cut).collect())
     whole = pairs()
     assert whole and len(set(whole)) == len(whole) and pairs(block_rows=7) == whole
+
+
+def test_a_movie_leaves_few_candidates_however_many_parts_its_block_has():
+    """Forty movies that share one token, two at a time: only the nearest three of each may leave the task."""
+    block = [{"id": mid, "toks": ["gdrama"], "ws": [1.0]} for mid in range(40)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("toks", pa.list_(pa.string())), ("ws", pa.list_(pa.float64()))]))
+    pair = pa.RecordBatch.from_arrays([pa.array([True]), pa.array([False]), pa.array([block], kind)], names=["alone", "second", "v"])
+    found = [row for batch in content._sparse_kernel(3, 1e-12, 2)([pair]) for row in batch.to_pylist()]
+    assert len(found) == 120
+    assert [r["neighbor"] for r in found if r["mid"] == 1] == [0, 2, 3]
