@@ -32,6 +32,12 @@ def test_co_rating_by_hand(spark):
     assert overlap.also_rated(spark.createDataFrame([], "uid INT, mid INT")).count() == 0
 
 
+def test_ratings_are_sent_to_few_blocks_however_many_movies_there_are():
+    """Every block is sent to as many tasks as there are blocks."""
+    assert overlap.blocks_for(40_000_000, 12) <= 10
+    assert overlap.blocks_for(5_000, 12) == 1
+
+
 def test_new_user_lists_match_plain_version(spark, small):
     known = {r.uid for r in read_table(spark, small, "user_vectors").select("uid").collect()}
     vectors = {r.mid: np.array(r.features, np.float64) for r in read_table(spark, small, "movie_vectors").collect()}
