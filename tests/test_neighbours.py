@@ -81,6 +81,25 @@ def test_item_based_recs_match_plain_version(spark, small):
         assert [s for _, s in got.get(uid, [])] == pytest.approx([-s for s, _ in best], abs=1e-8)
 
 
+def test_neighbor_lists_by_hand_and_in_groups(spark):
+    """Movie 3 is out of the catalog, user 2 may not be offered 5, and equal means rank by movie."""
+    near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.9), (1, 5, 0.25), (2, 1, 0.5), (2, 4, 0.5), (2, 5, 0.75)], "mid INT, neighbor INT, sim DOUBLE")
+    rated = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 3.0), (3, 1, 1.0), (4, 9, 5.0)], "uid INT, mid INT, score DOUBLE")
+    seen = spark.createDataFrame([(2, 5)], "uid INT, mid INT")
+    mids = spark.createDataFrame([(m,) for m in (1, 2, 4, 5, 5)], "mid INT")
+    for group_ratings in (1, 1000):
+        found = recommend.neighbor_recs(near, rated, seen, mids, 10, group_ratings=group_ratings).collect()
+        assert {r.uid: [tuple(e) for e in r.recs] for r in found} == {1: [(5, 2.5), (4, 2.0)], 2: [(2, 3.0)], 3: [(2, 1.0), (5, 1.0)]}
+
+
+def test_neighbor_lists_leave_no_row_per_candidate_to_shuffle(spark):
+    """Nothing is exchanged after the neighbours have met the ratings but what is grouped by user there."""
+    near, rated = (spark.createDataFrame([(1, 2, 1.0)], f"{a} INT, {b} INT, {c} DOUBLE")
+                   for a, b, c in (("mid", "neighbor", "sim"), ("uid", "mid", "score")))
+    plan = recommend.neighbor_recs(near, rated, None, None)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("CoGroup")]
+
+
 def test_recs_diff_by_hand(spark):
     schema = "uid LONG, recs ARRAY<STRUCT<mid: INT, score: DOUBLE>>"
     old = spark.createDataFrame([(1, [(1, 1.0), (2, 1.0)]), (2, [(5, 1.0)]), (3, [(7, 1.0), (None, 0.5)])], schema)
