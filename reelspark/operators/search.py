@@ -16,8 +16,9 @@ Terms and vocabulary words are joined on these keys and every candidate
 pair is confirmed with Spark's exact ``levenshtein``, so the result is exact.
 
 A common word matches a large part of the catalog for every query that holds
-it. Scores are therefore summed in arrays, for a group of queries and a block of
-movies at a time, and only each query's best movies of a block leave the task.
+it. Scores are therefore summed in arrays, for a large group of queries and a block of
+movies at a time. A group is sent the movies of each word once, whatever terms the
+word is close to, and only each query's best movies of a block leave the task.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from reelspark.sources.store import written
 SHORT = 32
 HALF = 15
 BLOCK_MOVIES = 16_384
-GROUP_QUERIES = 4_096
+GROUP_QUERIES = 32_768
+LEAST_QUERIES = 256
 SEARCH_FIELDS = ["name", "descri", "genres", "tags"]
 
 
@@ -80,23 +82,35 @@ def close_words(terms: DataFrame, vocabulary: DataFrame, max_edits: int = 1) ->
 
 def _best_of_block(k: int):
     def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """``asked`` holds the words close to each term of the queries, ``held`` the movies of the block under each word."""
         out: list[tuple[int, int, float]] = []
         if len(asked) and len(held):
-            terms = pa.chunked_array([*asked["term"].chunks, *held["match"].chunks]).combine_chunks().dictionary_encode()
-            codes = terms.indices.to_numpy()
-            wanted, terms_held = codes[: len(asked)], codes[len(asked) :]
-            order = np.argsort(terms_held, kind="stable")
-            mids, places = np.unique(held["mid"].to_numpy()[order], return_inverse=True)
-            points = 1.0 / (1.0 + held["d"].to_numpy()[order])
-            low, high = (np.searchsorted(terms_held[order], wanted, side) for side in ("left", "right"))
-            query_ids, owner = np.unique(asked["query_id"].to_numpy(), return_inverse=True)
-            by_query = np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner))[:-1])
-            for query_id, rows in zip(query_ids.tolist(), by_query, strict=True):
+            words_of = pa.chunked_array([*asked["match"].chunks, *held["word"].chunks]).combine_chunks().dictionary_encode()
+            codes = words_of.indices.to_numpy()
+            lists = held["mids"].combine_chunks()
+            lengths = lists.value_lengths().to_numpy()
+            ends = np.cumsum(lengths)
+            starts = ends - lengths
+            mids, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            place_of = np.full(len(words_of.dictionary), -1)
+            place_of[codes[len(asked) :]] = np.arange(len(held))
+            at = place_of[codes[: len(asked)]]
+            here = np.flatnonzero(at >= 0)
+            terms = asked["term"].combine_chunks().dictionary_encode().indices.to_numpy()
+            query_ids, d = asked["query_id"].to_numpy(), asked["d"].to_numpy()
+            order = here[np.lexsort((-d[here], terms[here], query_ids[here]))]
+            for rows in np.split(order, np.flatnonzero(np.diff(query_ids[order])) + 1) if len(order) else ():
                 scores = np.zeros(len(mids))
-                for row in rows:
-                    scores[places[low[row] : high[row]]] += points[low[row] : high[row]]
-                best = np.argsort(-scores, kind="stable")[:k]
-                out += [(query_id, int(mids[at]), float(scores[at])) for at in best if scores[at] > 0]
+                for term_rows in np.split(rows, np.flatnonzero(np.diff(terms[rows])) + 1):
+                    points = np.zeros(len(mids))
+                    for row in term_rows:  # the closest word comes last and counts
+                        points[places[starts[at[row]] : ends[at[row]]]] = 1.0 / (1.0 + d[row])
+                    scores += points
+                hits = np.flatnonzero(scores)
+                if len(hits) > k:
+                    hits = hits[scores[hits] >= np.partition(scores[hits], -k)[-k]]
+                best = hits[np.argsort(-scores[hits], kind="stable")[:k]]
+                out += zip([int(query_ids[rows[0]])] * len(best), mids[best].tolist(), scores[best].tolist())
         columns = zip(*out) if out else ([], [], [])
         types = (pa.int64(), pa.int32(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["query_id", "mid", "score"])
@@ -110,16 +124,18 @@ def fuzzy_search(
     """``(query_id, rank, mid, score)``: movies by the sum over terms of ``1 / (1 + d)``."""
     postings = written(postings.select("word", "mid"), "search-words")
     terms = query_terms(queries)
-    per_movie = close_words(terms, postings, max_edits).join(postings, "word").groupBy("term", "mid").agg(
-        F.min("d").alias("d"))
+    close = close_words(terms, postings, max_edits)
     blocks = math.ceil(postings.agg(F.count_distinct("mid")).first()[0] / block_movies) or 1
-    groups = math.ceil(queries.count() / GROUP_QUERIES) or 1
+    n_queries, tasks = queries.count(), 2 * queries.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, math.ceil(n_queries / GROUP_QUERIES), min(math.ceil(tasks / blocks), n_queries // LEAST_QUERIES))
     part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    asked = terms.select(F.col("query_id").cast("long").alias("query_id"), "term", part("query_id", groups).alias("part"))
-    # A match goes only to the groups of queries that hold its term.
-    askers = asked.groupBy("term").agg(F.collect_set("part").alias("parts"))
-    held = per_movie.join(askers, "term").select(
-        F.col("term").alias("match"), "mid", "d", part("mid", blocks).alias("block"), F.explode("parts").alias("part"))
+    asked = written(terms.join(close, "term").select(
+        F.col("query_id").cast("long").alias("query_id"), "term", F.col("word").alias("match"), "d",
+        part("query_id", groups).alias("part")), "search-terms")
+    # A word's movies go once to each group of queries that ask for it, however many of their terms it matches.
+    askers = asked.groupBy(F.col("match").alias("word")).agg(F.collect_set("part").alias("parts"))
+    held = postings.join(askers.select("word"), "word", "left_semi").groupBy("word", part("mid", blocks).alias("block")).agg(
+        F.collect_list("mid").alias("mids")).join(askers, "word").select("word", "mids", "block", F.explode("parts").alias("part"))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     best = asked.groupBy("part", "block").cogroup(held.groupBy("part", "block")).applyInArrow(
         _best_of_block(k), "query_id BIGINT, mid INT, score DOUBLE")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from reelspark.functions.text import words
 from reelspark.operators import search
 from reelspark.plans import batch, batch_sql
@@ -53,6 +55,17 @@ def test_common_word_and_blocks_of_movies(spark):
         assert got == first + [(2, rank, rank, 1.0) for rank in range(1, 11)]
 
 
+def test_movies_of_a_word_are_sent_once_for_all_its_misspellings(spark, monkeypatch):
+    def count_rows(k):
+        return lambda asked, held: pa.table({
+            "query_id": pa.array([1], pa.int64()), "mid": pa.array([len(held)], pa.int32()), "score": pa.array([1.0])})
+
+    monkeypatch.setattr(search, "_best_of_block", count_rows)
+    postings = spark.createDataFrame([("matrix", mid) for mid in range(1, 301)], "word STRING, mid INT")
+    queries = spark.createDataFrame([(at, f"matri{letter}") for at, letter in enumerate("abcdefghijklm")], "query_id LONG, query STRING")
+    assert sum(r.mid for r in search.fuzzy_search(queries, postings).collect()) == 1
+
+
 def test_words_map_letters_one_to_one(spark):
     text = spark.createDataFrame([("İSTANBUL ΟΔΟΣ x² 7½ Ⅷ",)], "t string")
     assert text.select(words("t")).first()[0] == ["istanbul", "οδοσ", "x", "7"]
