@@ -135,3 +135,13 @@ def test_many_queries_meet_the_items_in_few_groups(spark):
     found = recommend.top_k_scores(queries, items, 2, block_rows=10)
     assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert found.groupBy("rank", "mid").count().sort("rank").collect() == [(1, 30, 6000), (2, 29, 6000)]
+
+
+def test_groups_read_empty_lists_not_null_ones(spark):
+    """Runs of null lists take time with the square of their length on the way to Python."""
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], VECTORS)
+    pairs = spark.createDataFrame([(1, 2)], "uid LONG, mid LONG")
+    found = recommend.top_k_scores(vectors.withColumnRenamed("mid", "uid"), vectors, 2, exclude_pairs=pairs)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "null AS query" not in plan and "null AS item" not in plan
+    assert sorted((r.uid, r.mid) for r in found.collect()) == [(1, 1), (2, 1), (2, 2)]
